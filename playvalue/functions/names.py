@@ -8,14 +8,20 @@ so a vectorised pandas UDF does that part; callers apply it to distinct spelling
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType, StructField, StructType
 
+# The UDFs below are shipped to executors by value, so workers need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Characters whose presence signals UTF-8 text that was decoded as latin1 or cp1252.
 MOJIBAKE_MARKERS = ("Ã", "Ä", "Â", "â", "€", "œ", "Å", "�")
 # Letters that Unicode decomposition leaves alone, folded to plain Latin.

@@ -107,35 +107,40 @@ def playmaking_split(base: DataFrame, sums: DataFrame, params: DataFrame) -> Dat
     ``pct``; it is broadcast.
     """
     out = base.join(sums, on=PK, how="left").join(F.broadcast(params), on=SK, how="left")
-    for s in SLUGS:
-        out = out.withColumn(f"{s}_has", F.coalesce(f"{s}_has", F.lit(False)))
+    out = out.withColumns({f"{s}_has": F.coalesce(f"{s}_has", F.lit(False)) for s in SLUGS})
     ft = F.greatest(zero("ast_adj") - zero("ast") - zero("secondary_ast"), F.lit(0.0))
-    out = out.withColumn("ft", ft)
-    out = out.withColumn("x", zero("potential_ast") + FT_AST_NO_SHOT_SHARE * F.col("ft"))
-    out = out.withColumn("bad", F.col("bad_pass_tovs").cast("double"))
-    out = out.withColumn("t", F.col("x") + F.col("bad"))
-    tr_pm = zero("transition_pm_tovs")
-    out = out.withColumn("hc_pm_tovs", F.col("bad") - F.least(tr_pm, F.col("bad")))
-    out = out.withColumn("pass_tovs", F.greatest(F.col("bad") - zero("transition_tt"),
-                                                 F.lit(0.0)))
-    out = out.withColumn("p", zero("ast_pts_created") * F.col("pct")
-                         + POINTS_PER_FT_AST * F.col("ft"))
-    out = out.withColumn("obs", _sum([zero(f"{s}_sp") for s in OBS_SLUGS]))
-    out = out.withColumn("hcs", _sum([zero(f"{s}_sp") for s in HCS_SLUGS]))
-    out = out.withColumn("trs", zero("transition_sp"))
-    both = F.col("hcs") + F.col("trs")
-    out = out.withColumn("hc_share", F.when(both > 0, clamp(
-        F.col("hcs") / both, HC_SHARE_MIN, HC_SHARE_MAX)).otherwise(F.lit(HC_SHARE_MIN)))
+    bad = F.col("bad_pass_tovs").cast("double")
+    hcs = _sum([zero(f"{s}_sp") for s in HCS_SLUGS])
+    trs = zero("transition_sp")
+    out = out.withColumns({
+        "ft": ft,
+        "bad": bad,
+        "obs": _sum([zero(f"{s}_sp") for s in OBS_SLUGS]),
+        "hcs": hcs,
+        "trs": trs,
+        "hc_share": F.when(hcs + trs > 0, clamp(hcs / (hcs + trs), HC_SHARE_MIN, HC_SHARE_MAX)
+                           ).otherwise(F.lit(HC_SHARE_MIN)),
+    })
+    x = zero("potential_ast") + FT_AST_NO_SHOT_SHARE * F.col("ft")
+    out = out.withColumns({
+        "x": x,
+        "t": x + F.col("bad"),
+        "hc_pm_tovs": F.col("bad") - F.least(zero("transition_pm_tovs"), F.col("bad")),
+        "pass_tovs": F.greatest(F.col("bad") - zero("transition_tt"), F.lit(0.0)),
+        "p": zero("ast_pts_created") * F.col("pct") + POINTS_PER_FT_AST * F.col("ft"),
+    })
     a, b, c, d = HC_MODEL
     hc_c = F.lit(a) + b * F.col("t") + c * F.col("obs") + d * F.col("hc_share")
     a2, b2, c2, d2 = TR_MODEL
     tr_c = F.lit(a2) + b2 * F.col("trs") + c2 * F.col("t") + d2 * F.col("hc_share")
-    out = out.withColumn("hc_c", F.least(F.greatest(hc_c, F.lit(0.0)), F.col("t")))
-    out = out.withColumn("tr_c", F.least(F.greatest(tr_c, F.lit(0.0)), F.col("t")))
+    out = out.withColumns({
+        "hc_c": F.least(F.greatest(hc_c, F.lit(0.0)), F.col("t")),
+        "tr_c": F.least(F.greatest(tr_c, F.lit(0.0)), F.col("t")),
+    })
     est = F.col("hc_c") + F.col("tr_c")
     out = out.withColumn("f", F.when(est > 0, F.col("t") / est).otherwise(F.lit(0.0)))
-    return (out.withColumn("hc_f", F.col("hc_c") * F.col("f"))
-            .withColumn("tr_f", F.col("tr_c") * F.col("f")))
+    return out.withColumns({"hc_f": F.col("hc_c") * F.col("f"),
+                            "tr_f": F.col("tr_c") * F.col("f")})
 
 
 # ----- stage 2: league rates ---------------------------------------------------------------
@@ -154,7 +159,7 @@ def league_rates(players: DataFrame, params: DataFrame) -> DataFrame:
         F.sum("transition_poss").alias("_tr_poss"),
         F.sum("transition_tt").alias("_tr_tt"),
         F.avg(tr_freq_item).alias("tr_freq"),
-        F.count_if(F.col("transition_has")).alias("_n_transition"),
+        F.count_if(F.col("transition_has")).alias("n_transition"),
         F.sum("p").alias("_sum_p"), F.sum("x").alias("_sum_x"),
         F.sum(_sum([zero(f"{s}_st") for s in OBS_SLUGS])).alias("_obs_tovs"),
         F.sum("pass_tovs").alias("_pass_tovs"),
@@ -187,59 +192,68 @@ def league_rates(players: DataFrame, params: DataFrame) -> DataFrame:
 
 # ----- stage 3: values ----------------------------------------------------------------------
 def player_values(players: DataFrame, league: DataFrame) -> DataFrame:
-    """Points above baseline, playmaking allocation, transition value and role roll-ups."""
+    """Points above baseline, playmaking allocation, transition value and role roll-ups.
+
+    The projections are grouped by dependency level (one ``withColumns`` per level), which
+    keeps the analysed plan small however many columns the model adds.
+    """
     lg_cols = ["tr_ppp", "tr_tov", "tr_freq", "ratio", "l", "r", "h_tov"] + [
         f"base_{s}" for s in HALF_COURT_SLUGS]
     out = players.join(F.broadcast(league.select(*SK, *lg_cols)), on=SK, how="left")
     k, r = F.col("k"), F.col("r")
+    # level 1: per-play-type value, playmaking denominator, padded efficiency
+    level1 = {}
     for s in HALF_COURT_SLUGS:
         pab = (F.col(f"{s}_pts") + (F.col(f"{s}_st") - F.col(f"{s}_poss") * r) * k
                - F.col(f"base_{s}") * F.col(f"{s}_sp"))
-        out = out.withColumn(f"{s}_pab", F.when(F.col(f"{s}_sp").isNotNull(), pab))
+        level1[f"{s}_pab"] = F.when(F.col(f"{s}_sp").isNotNull(), pab)
+    level1["d"] = F.col("tr_f") * F.col("ratio") + F.col("hc_f")
+    level1["padded"] = F.when(F.col("x") > 0, (PADDING_PLAYS * F.col("l") + F.col("p"))
+                              / (F.col("x") + PADDING_PLAYS)).otherwise(F.lit(0.0))
+    out = out.withColumns(level1)
+    # level 2: category sums and the playmaking allocation
+    level2 = {}
     for cat, slugs in CATEGORY_SLUGS.items():
-        out = out.withColumn(f"{cat}_has", _any([F.col(f"{s}_has") for s in slugs]))
-        out = out.withColumn(f"{cat}_pts", _sum([zero(f"{s}_pts") for s in slugs]))
-        out = out.withColumn(f"{cat}_plays", _sum([zero(f"{s}_sp") for s in slugs]))
-        out = out.withColumn(f"{cat}_tovs", _sum([zero(f"{s}_st") for s in slugs]))
-        out = out.withColumn(f"{cat}_pab", _sum([zero(f"{s}_pab") for s in slugs]))
-    # playmaking allocation
-    d = F.col("tr_f") * F.col("ratio") + F.col("hc_f")
-    out = out.withColumn("d", d)
+        level2[f"{cat}_has"] = _any([F.col(f"{s}_has") for s in slugs])
+        level2[f"{cat}_pts"] = _sum([zero(f"{s}_pts") for s in slugs])
+        level2[f"{cat}_plays"] = _sum([zero(f"{s}_sp") for s in slugs])
+        level2[f"{cat}_tovs"] = _sum([zero(f"{s}_st") for s in slugs])
+        level2[f"{cat}_pab"] = _sum([zero(f"{s}_pab") for s in slugs])
     pos = F.col("d") > 0
-    out = out.withColumn("hc_pts", F.when(pos, F.col("hc_f") * F.col("p") / F.col("d"))
-                         .otherwise(F.lit(0.0)))
-    out = out.withColumn("tr_pts", F.when(pos, F.col("tr_f") * F.col("p") / F.col("d")
-                                          * F.col("ratio")).otherwise(F.lit(0.0)))
-    out = out.withColumn("padded", F.when(F.col("x") > 0, (PADDING_PLAYS * F.col("l")
-                                                           + F.col("p"))
-                                          / (F.col("x") + PADDING_PLAYS)).otherwise(F.lit(0.0)))
-    out = out.withColumn("hc_pad", F.when(pos, F.col("padded") * F.col("x") / F.col("d"))
-                         .otherwise(F.lit(0.0)))
-    out = out.withColumn("hc_pab", F.col("hc_pad") * (F.col("hc_f") - F.col("hc_pm_tovs"))
-                         + F.col("hc_pm_tovs") * k - F.col("hc_f") * F.col("h_tov"))
-    # transition value
+    level2["hc_pts"] = F.when(pos, F.col("hc_f") * F.col("p") / F.col("d")).otherwise(
+        F.lit(0.0))
+    level2["tr_pts"] = F.when(pos, F.col("tr_f") * F.col("p") / F.col("d") * F.col("ratio")
+                              ).otherwise(F.lit(0.0))
+    level2["hc_pad"] = F.when(pos, F.col("padded") * F.col("x") / F.col("d")).otherwise(
+        F.lit(0.0))
     has_tr = F.col("transition_has")
-    out = out.withColumn("tr_plays", F.when(has_tr, F.col("transition_sp") + F.col("tr_f")))
-    out = out.withColumn("q", F.when(has_tr, F.when(
-        F.col("off_poss") > 0, 100.0 * F.col("tr_plays") / F.col("off_poss")).otherwise(
-        F.lit(0.0))))
+    tr_plays = F.col("transition_sp") + F.col("tr_f")
+    level2["tr_plays"] = F.when(has_tr, tr_plays)
+    level2["q"] = F.when(has_tr, F.when(F.col("off_poss") > 0, 100.0 * tr_plays
+                                        / F.col("off_poss")).otherwise(F.lit(0.0)))
+    out = out.withColumns(level2)
+    # level 3: half-court playmaking value and the blended transition baseline
     u = strict_min(F.col("q"), F.col("tr_freq"))
     b = F.when(F.col("q") > 0, (u * F.col("tr_ppp") + (F.col("q") - u) * F.col("h"))
                / F.col("q")).otherwise(F.col("tr_ppp"))
-    out = out.withColumn("b", F.when(has_tr, b))
+    out = out.withColumns({
+        "hc_pab": F.col("hc_pad") * (F.col("hc_f") - F.col("hc_pm_tovs"))
+        + F.col("hc_pm_tovs") * k - F.col("hc_f") * F.col("h_tov"),
+        "b": F.when(has_tr, b),
+    })
+    # level 4: transition value, split into scoring and playmaking parts
     xt = F.col("transition_poss") * F.col("tr_tov")
     x_pm = F.col("tr_f") * F.col("tr_tov")
-    out = out.withColumn("sc_pc", F.when(has_tr, (F.col("transition_pts")
-                                                  + k * F.col("transition_st"))
-                                         - (F.col("b") * F.col("transition_sp")
-                                            + k * (xt - x_pm))))
-    out = out.withColumn("pm_pc", F.when(has_tr, (F.col("tr_pts")
-                                                  + k * F.col("transition_pm_tovs"))
-                                         - (F.col("b") * F.col("tr_f") + k * x_pm)))
-    out = out.withColumn("tr_pc", F.when(has_tr, (F.col("transition_pts") + F.col("tr_pts")
-                                                  + k * F.col("transition_tt"))
-                                         - (F.col("b") * F.col("tr_plays") + k * xt)))
-    out = out.withColumn("tr_prf", F.when(has_tr, F.col("transition_pts") + F.col("tr_pts")))
+    out = out.withColumns({
+        "sc_pc": F.when(has_tr, (F.col("transition_pts") + k * F.col("transition_st"))
+                        - (F.col("b") * F.col("transition_sp") + k * (xt - x_pm))),
+        "pm_pc": F.when(has_tr, (F.col("tr_pts") + k * F.col("transition_pm_tovs"))
+                        - (F.col("b") * F.col("tr_f") + k * x_pm)),
+        "tr_pc": F.when(has_tr, (F.col("transition_pts") + F.col("tr_pts")
+                                 + k * F.col("transition_tt"))
+                        - (F.col("b") * F.col("tr_plays") + k * xt)),
+        "tr_prf": F.when(has_tr, F.col("transition_pts") + F.col("tr_pts")),
+    })
     return rollups(out)
 
 
@@ -256,41 +270,41 @@ def rollups(out: DataFrame) -> DataFrame:
         "crash": (F.col("crash_pts"), F.col("crash_plays"), F.col("crash_pab")),
         "transition": (zero("tr_prf"), zero("tr_plays"), zero("sc_pc") + zero("pm_pc")),
     }
+    level1 = {}
     for g, (prf, plays, pc) in groups.items():
-        out = out.withColumn(f"g_{g}_prf", prf.cast("double")).withColumn(
-            f"g_{g}_plays", plays.cast("double")).withColumn(f"g_{g}_pc", pc.cast("double"))
-
-    def combine(name, parts):
-        nonlocal out
-        for m in ["prf", "plays", "pc"]:
-            out = out.withColumn(f"g_{name}_{m}", _sum([F.col(f"g_{p}_{m}") for p in parts]))
-
-    combine("off_ball", ["partner", "space", "crash"])
-    combine("half_court", ["on_ball", "off_ball"])
-    combine("total", ["half_court", "transition"])
-    out = out.withColumn("g_scoring_prf", _sum([zero(f"{s}_pts") for s in SLUGS]))
-    out = out.withColumn("g_scoring_plays", _sum([zero(f"{s}_sp") for s in SLUGS]))
-    out = out.withColumn("g_scoring_pc", _sum([zero(f"{s}_pab") for s in HALF_COURT_SLUGS])
-                         + zero("sc_pc"))
-    out = out.withColumn("g_playmaking_prf", zero("hc_pts") + zero("tr_pts"))
-    out = out.withColumn("g_playmaking_plays", F.col("t"))
-    out = out.withColumn("g_playmaking_pc", zero("hc_pab") + zero("pm_pc"))
+        level1[f"g_{g}_prf"] = prf.cast("double")
+        level1[f"g_{g}_plays"] = plays.cast("double")
+        level1[f"g_{g}_pc"] = pc.cast("double")
+    level1["g_scoring_prf"] = _sum([zero(f"{s}_pts") for s in SLUGS])
+    level1["g_scoring_plays"] = _sum([zero(f"{s}_sp") for s in SLUGS])
+    level1["g_scoring_pc"] = _sum([zero(f"{s}_pab") for s in HALF_COURT_SLUGS]) + zero("sc_pc")
+    level1["g_playmaking_prf"] = zero("hc_pts") + zero("tr_pts")
+    level1["g_playmaking_plays"] = F.col("t")
+    level1["g_playmaking_pc"] = zero("hc_pab") + zero("pm_pc")
+    out = out.withColumns(level1)
+    for name, parts in [("off_ball", ["partner", "space", "crash"]),
+                        ("half_court", ["on_ball", "off_ball"]),
+                        ("total", ["half_court", "transition"])]:
+        out = out.withColumns({f"g_{name}_{m}": _sum([F.col(f"g_{p}_{m}") for p in parts])
+                               for m in ["prf", "plays", "pc"]})
     return presence_flags(out)
 
 
 def presence_flags(out: DataFrame) -> DataFrame:
-    for s, flag in FLAG_OF_SLUG.items():
-        out = out.withColumn(flag, F.coalesce(F.col(f"{s}_has"), F.lit(False)))
-    out = out.withColumn("has_on_ball", _any([F.col(FLAG_OF_SLUG[s]) for s in
-                                              CATEGORY_SLUGS["on_ball"]]))
-    out = out.withColumn("has_partner", F.col("has_roll_and_pop") | F.col("has_handoff"))
-    out = out.withColumn("has_space", F.col("has_spot_up") | F.col("has_off_screen"))
-    out = out.withColumn("has_crash", F.col("has_open_rim") | F.col("has_putbacks"))
-    out = out.withColumn("has_passing", F.col("t") > 0)
+    flags = {flag: F.coalesce(F.col(f"{s}_has"), F.lit(False))
+             for s, flag in FLAG_OF_SLUG.items()}
+    flags["has_passing"] = F.col("t") > 0
+    out = out.withColumns(flags)
+    out = out.withColumns({
+        "has_on_ball": _any([F.col(FLAG_OF_SLUG[s]) for s in CATEGORY_SLUGS["on_ball"]]),
+        "has_partner": F.col("has_roll_and_pop") | F.col("has_handoff"),
+        "has_space": F.col("has_spot_up") | F.col("has_off_screen"),
+        "has_crash": F.col("has_open_rim") | F.col("has_putbacks"),
+    })
     five = [F.col(c) for c in ["has_on_ball", "has_partner", "has_space", "has_crash",
                                "has_transition"]]
-    out = out.withColumn("has_any", _any(five))
-    return out.withColumn("has_all", reduce(lambda a, b: a & b, five))
+    return out.withColumns({"has_any": _any(five),
+                            "has_all": reduce(lambda a, b: a & b, five)})
 
 
 GATES = {
@@ -302,9 +316,9 @@ GATES = {
 
 
 def with_gates(out: DataFrame) -> DataFrame:
-    out = out.withColumn("_gate_off_ball", F.col("has_partner") | F.col("has_space")
-                         | F.col("has_crash"))
-    return out.withColumn("_gate_half_court", F.col("has_on_ball") | F.col("_gate_off_ball"))
+    off_ball = F.col("has_partner") | F.col("has_space") | F.col("has_crash")
+    return out.withColumns({"_gate_off_ball": off_ball,
+                            "_gate_half_court": F.col("has_on_ball") | off_ball})
 
 
 def rate(group: str, measure: str, unit: str) -> Column:
@@ -327,15 +341,17 @@ def floor_raising(players: DataFrame) -> DataFrame:
     a, b, c = FLOOR_MODEL
     out = players.withColumn("onball_plays", F.when(
         F.col("has_on_ball"), F.col("on_ball_plays") + F.col("hc_f")))
+    raws = {}
     for u in UNITS:
         v = F.col("onball_plays") / unit_divisor(u)
-        out = out.withColumn(f"_raw_{u}", F.lit(a) + b * v + c * v * v)
+        raws[f"_raw_{u}"] = F.lit(a) + b * v + c * v * v
+    out = out.withColumns(raws)
     qualified = F.col("off_poss") >= FLOOR_MIN_POSS
     means = out.groupBy(*SK).agg(*[F.avg(F.when(qualified, F.col(f"_raw_{u}"))).alias(
         f"_mean_{u}") for u in UNITS])
     out = out.join(F.broadcast(means), on=SK, how="left")
-    for u in UNITS:
-        out = out.withColumn(f"floor_{u}", F.col(f"_raw_{u}") - F.col(f"_mean_{u}"))
+    out = out.withColumns({f"floor_{u}": F.col(f"_raw_{u}") - F.col(f"_mean_{u}")
+                           for u in UNITS})
     return out.drop(*[f"_raw_{u}" for u in UNITS], *[f"_mean_{u}" for u in UNITS])
 
 
@@ -348,15 +364,16 @@ def usage_columns(out: DataFrame) -> DataFrame:
 
     def usage(group, gate):
         return F.when(F.col(gate), 100.0 * F.col(f"g_{group}_plays") / poss)
-    out = out.withColumn("total_usage", usage("total", "has_any"))
-    out = out.withColumn("on_ball_usage", usage("on_ball", "has_on_ball"))
-    out = out.withColumn("off_ball_usage", usage("off_ball", "_gate_off_ball"))
-    out = out.withColumn("transition_usage", usage("transition", "has_transition"))
-    out = out.withColumn("on_ball_share", F.when(
-        F.col("has_on_ball"), 100.0 * (F.col("g_on_ball_plays") / mins36) / ON_BALL_SHARE_SCALE))
-    out = out.withColumn("on_ball_playmaking_ratio", F.when(
-        F.col("has_on_ball") & (F.col("g_on_ball_plays") > 0),
-        100.0 * F.col("hc_f") / F.col("g_on_ball_plays")))
-    return out.withColumn("pct_playmaking", F.when(
-        F.col("has_any") & (F.col("g_total_plays") > 0),
-        F.col("t") / F.col("g_total_plays")))
+    return out.withColumns({
+        "total_usage": usage("total", "has_any"),
+        "on_ball_usage": usage("on_ball", "has_on_ball"),
+        "off_ball_usage": usage("off_ball", "_gate_off_ball"),
+        "transition_usage": usage("transition", "has_transition"),
+        "on_ball_share": F.when(F.col("has_on_ball"), 100.0 * (F.col("g_on_ball_plays") / mins36)
+                                / ON_BALL_SHARE_SCALE),
+        "on_ball_playmaking_ratio": F.when(
+            F.col("has_on_ball") & (F.col("g_on_ball_plays") > 0),
+            100.0 * F.col("hc_f") / F.col("g_on_ball_plays")),
+        "pct_playmaking": F.when(F.col("has_any") & (F.col("g_total_plays") > 0),
+                                 F.col("t") / F.col("g_total_plays")),
+    })

@@ -25,8 +25,8 @@ class SeasonModel:
         self.root = root
         self.materialize = materialize
 
-    def _cut(self, df: DataFrame) -> DataFrame:
-        return cut_lineage(df) if self.materialize else df
+    def _cut(self, df: DataFrame, name: str = "stage") -> DataFrame:
+        return cut_lineage(df, name) if self.materialize else df
 
     # ----- landed tables ----------------------------------------------------------------
     def table(self, name: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -62,12 +63,15 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(ensure_checkpoint_dir(spark), "playvalue", *parts)
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame reading it.
+def cut_lineage(df, name: str = "stage"):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     Used between the stages of the value model so that later stages plan against a short
-    lineage, and so that a lost executor re-reads the checkpoint rather than recomputing
-    every upstream shuffle.
+    lineage, and so that a lost executor re-reads the written table rather than
+    recomputing every upstream shuffle. (A reliable ``checkpoint()`` would compute the
+    plan twice, once to count and once to save.)
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, "stages", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
