@@ -9,11 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playvalue.constants import (CATEGORY_SLUGS, FLAG_OF_SLUG, HALF_COURT_SLUGS, PK, PULL,
-                                 ROLE_GROUPS, GROUP_LABEL, SK, SLUGS, UNITS)
+from playvalue.constants import (CATEGORY_SLUGS, CONTRACT_LABELS, GROUP_LABEL,
+                                 HALF_COURT_SLUGS, PK, PULL, ROLE_GROUPS, SK, UNITS)
 from playvalue.functions.exprs import is_blank
-from playvalue.functions.names import name_lookup
-from playvalue.operators import identity, landing, model, shots, staging
+from playvalue.operators import golden as quality_golden
+from playvalue.operators import identity, landing, model, quality, shots, staging, views
+from playvalue.operators import master as master_ops
 from playvalue.plans.season_model import SeasonModel
 from playvalue.sources import feeds, league_pages, pbp, sinks
 
@@ -516,3 +517,243 @@ def rate_metrics(spark: SparkSession, root: str) -> DataFrame:
 def league_table(spark: SparkSession, root: str) -> DataFrame:
     """The 151-column league table for every season (``player_id`` kept last)."""
     return _model(spark, root).league_table
+
+
+# ===== serving views over the published league table =============================================
+def _lt(spark: SparkSession, root: str) -> DataFrame:
+    from playvalue.plans.published import published_league_table
+    return published_league_table(spark, root)
+
+
+def legacy_view(spark: SparkSession, root: str) -> DataFrame:
+    return views.legacy_view(_lt(spark, root))
+
+
+def season_summary(spark: SparkSession, root: str, season: str | None = None,
+                   season_type: str = "Regular Season", unit: str = "g") -> DataFrame:
+    return views.season_summary(_lt(spark, root), season, season_type, unit)
+
+
+def team_roster(spark: SparkSession, root: str, team: str = "All", season: str | None = None,
+                season_type: str = "Regular Season", unit: str = "g") -> DataFrame:
+    return views.team_roster(_lt(spark, root), team, season, season_type, unit)
+
+
+def category_leaderboard(spark: SparkSession, root: str, category: str = "Total") -> DataFrame:
+    return views.category_leaderboard(_lt(spark, root), category)
+
+
+def paginate_leaderboard(spark: SparkSession, root: str, category: str = "Total",
+                         page: int = 1, size: int = 25) -> DataFrame:
+    return views.paginate(_lt(spark, root), category, page, size)
+
+
+def custom_table(spark: SparkSession, root: str, columns: list[str] | None = None,
+                 criteria=None, order=None) -> DataFrame:
+    """A user-built table. By default: on-ball creators -- players with at least 5
+    on-ball plays per game OR an on-ball share above 30 -- ranked by adjusted total PC/g."""
+    columns = columns or ["Total PC/g (floor raising adj.)", "On-ball Plays/g",
+                          "On-ball share", "Total rORTG"]
+    if criteria is None:
+        criteria = (views.L("On-ball Plays/g") >= 5) | (views.L("On-ball share") > 30)
+    return views.custom_table(_lt(spark, root), columns, criteria, order)
+
+
+def team_summary(spark: SparkSession, root: str, team: str | None = None,
+                 season: str | None = None, season_type: str = "Regular Season",
+                 measure: str = "PC/g") -> DataFrame:
+    return views.team_summary(_lt(spark, root), team, season, season_type, measure)
+
+
+def player_career(spark: SparkSession, root: str, player_id: int | None = None) -> DataFrame:
+    return views.player_career(_lt(spark, root), player_id)
+
+
+def player_role_profile(spark: SparkSession, root: str, player_id: int | None = None,
+                        season: str | None = None, season_type: str = "Regular Season"
+                        ) -> DataFrame:
+    return views.player_role_profile(_lt(spark, root), player_id, season, season_type)
+
+
+def scatter_dataset(spark: SparkSession, root: str, x: str = "Total Plays/g",
+                    y: str = "Total rORTG", size: str = "Total PRF/g", season: str = "All"
+                    ) -> DataFrame:
+    return views.scatter_dataset(_lt(spark, root), x, y, size, season)
+
+
+def metric_ranges(spark: SparkSession, root: str, profile: str = "season") -> DataFrame:
+    return views.metric_ranges(_lt(spark, root), profile)
+
+
+def heat_scores(spark: SparkSession, root: str) -> DataFrame:
+    return views.heat_scores(_lt(spark, root))
+
+
+def facet_values(spark: SparkSession, root: str) -> DataFrame:
+    return views.facet_values(_lt(spark, root))
+
+
+def best_seasons(spark: SparkSession, root: str) -> DataFrame:
+    return views.best_seasons(_lt(spark, root))
+
+
+def all_time_peaks(spark: SparkSession, root: str) -> DataFrame:
+    return views.all_time_peaks(views.best_seasons(_lt(spark, root)))
+
+
+def search_players(spark: SparkSession, root: str, text: str = "jr") -> DataFrame:
+    return views.search_rows(_lt(spark, root), text)
+
+
+def export_league_csv(spark: SparkSession, root: str, out_dir: str | None = None
+                      ) -> DataFrame:
+    """One CSV per season with the contract header; returns rows and columns per file."""
+    from playvalue.session import work_dir
+    import uuid
+    lt = _lt(spark, root)
+    out_dir = out_dir or work_dir(spark, "exports", f"league_csv-{uuid.uuid4().hex}")
+    sinks.export_season_csv(lt, out_dir)
+    return (lt.where(~is_blank(views.L("Player")))
+            .groupBy(views.L("Year").alias("season"), views.L("Season type").alias("season_type"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+            .withColumn("n_columns", F.lit(len(CONTRACT_LABELS)).cast("bigint")))
+
+
+# ===== master and checks =========================================================================
+def build_master(spark: SparkSession, root: str, out_dir: str | None = None,
+                 full: bool = False) -> DataFrame:
+    """All seasons under canonical names, later seasons winning repeated keys. With
+    ``out_dir`` the master (all columns) is written as one CSV, plus the names without an
+    alias and the season tables rejected for repeated keys."""
+    m = _model(spark, root)
+    master, rejected = master_ops.build_master(_lt(spark, root), m.aliases)
+    if out_dir:
+        sinks.write_csv(sinks.csv_ready(master.drop("player_id", "source_season")),
+                        f"{out_dir}/master")
+        sinks.write_csv(rejected, f"{out_dir}/rejected_seasons")
+        sinks.write_csv(identity.unmapped_names(_lt(spark, root).select(
+            views.L("Year").alias("season"), views.L("Season type").alias("season_type"),
+            views.L("Player").alias("Player")), "Player", m.aliases, SK), f"{out_dir}/unmapped")
+    if full:
+        return master
+    return master.select("Player", "Year", views.L("Season type").alias("season_type"), "Tm",
+                         "player_id", "source_season").orderBy(
+        "Year", "season_type", "Player", "Tm")
+
+
+def master_coverage(spark: SparkSession, root: str) -> DataFrame:
+    lt = _lt(spark, root)
+    master = build_master(spark, root)
+    seasons = season_dimension(spark, root).select(*SK)
+    season_rows = (lt.where(~is_blank(views.L("Player")))
+                   .groupBy(views.L("Year").alias("season"),
+                            views.L("Season type").alias("season_type"))
+                   .agg(F.count(F.lit(1)).alias("season_rows")))
+    master_rows = master.groupBy(F.col("source_season").alias("season"), "season_type").agg(
+        F.count(F.lit(1)).alias("master_rows"))
+    out = seasons.join(season_rows, on=SK, how="left").join(master_rows, on=SK, how="left")
+    out = out.select(*SK, F.coalesce("season_rows", F.lit(0)).cast("bigint").alias("season_rows"),
+                     F.coalesce("master_rows", F.lit(0)).cast("bigint").alias("master_rows"))
+    return out.withColumns({"present": F.col("master_rows") > 0}).withColumn(
+        "ok", F.col("present") & (F.col("master_rows") == F.col("season_rows")))
+
+
+def check_structure(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_structure(_lt(spark, root))
+
+
+def check_identities(spark: SparkSession, root: str) -> DataFrame:
+    """The thirteen gated identities on the published table, plus the transition
+    checksum on the model rows."""
+    lt_checks = quality.check_identities(_lt(spark, root))
+    return lt_checks.unionByName(quality.transition_checksum(_model(spark, root).values))
+
+
+def reconcile_totals(spark: SparkSession, root: str) -> DataFrame:
+    v = _model(spark, root).values
+    totals = v.select(F.col("player_id").alias("_pid"), F.col("season").alias("_season"),
+                      F.col("season_type").alias("_season_type"),
+                      F.col("g_on_ball_prf").alias("t_on_ball_prf"),
+                      F.col("g_on_ball_plays").alias("t_on_ball_plays"),
+                      F.col("tr_prf").alias("t_transition_prf"),
+                      F.col("tr_plays").alias("t_transition_plays"))
+    return quality.reconcile_totals(_lt(spark, root), totals)
+
+
+def check_rates(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_rates(_lt(spark, root))
+
+
+def check_gating(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_gating(_lt(spark, root))
+
+
+def check_ranges(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_ranges(_lt(spark, root), _model(spark, root).league)
+
+
+def compare_to_golden(spark: SparkSession, root: str, golden: DataFrame | None = None,
+                      tolerance: float = 0.15, top: int = 15) -> DataFrame:
+    """Per-game metrics against a golden export, matched by player name.
+
+    Without ``golden``, the published league table is exported to CSV and read back as
+    the golden copy, so the job checks the export round trip end to end.
+    """
+    lt = _lt(spark, root)
+    if golden is None:
+        from playvalue.session import work_dir
+        import uuid
+        path = work_dir(spark, "exports", f"golden-{uuid.uuid4().hex}")
+        sinks.export_season_csv(lt, path)
+        golden = sinks.read_season_csv(spark, path)
+    return quality_golden.compare(lt, golden, tolerance, top)
+
+
+def end_to_end_audit(spark: SparkSession, root: str, fail: bool = False) -> DataFrame:
+    """The daily production gate: every check over all seasons in one table; with
+    ``fail=True`` any failing check raises."""
+    parts = {
+        "structure": check_structure(spark, root),
+        "identities": check_identities(spark, root),
+        "rates": check_rates(spark, root),
+        "gating": check_gating(spark, root),
+        "ranges": check_ranges(spark, root),
+    }
+    rows = reduce(DataFrame.unionByName, [df.withColumn("section", F.lit(name))
+                                          for name, df in parts.items()])
+    cov = master_coverage(spark, root).select(
+        *SK, F.lit("master coverage").alias("check_name"), F.lit(1).cast("bigint").alias("n_checked"),
+        F.when(F.col("ok"), 0).otherwise(1).cast("bigint").alias("n_failed"),
+        F.lit(0.0).alias("max_error"), "ok", F.lit("master").alias("section"))
+    out = rows.unionByName(cov)
+    if fail:
+        bad = out.where(~F.col("ok")).limit(20).collect()
+        if bad:
+            raise RuntimeError(f"audit failed: {[tuple(r) for r in bad]}")
+    return out
+
+
+def historical_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Every season rebuilt in one run (season is a column, not a loop), with a status
+    summary: staging rows, validation result, league-table rows and the season's status."""
+    m = _model(spark, root)
+    checks = staging_validation(m)
+    per_check = checks.groupBy(*SK).agg(
+        F.bool_and("ok").alias("validation_ok"),
+        F.sort_array(F.collect_list(F.when(~F.col("ok"), F.col("check_name")))).alias(
+            "failed_checks"))
+    stage_rows = m.stage.groupBy(*SK).agg(F.count(F.lit(1)).cast("bigint").alias("stage_rows"))
+    lt_rows = m.league_table.groupBy(views.L("Year").alias("season"),
+                                     views.L("Season type").alias("season_type")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("league_rows"))
+    out = (stage_rows.join(per_check, on=SK, how="left").join(lt_rows, on=SK, how="left")
+           .join(F.broadcast(m.league_averages.select(*SK, F.col("ok").alias("params_ok"))),
+                 on=SK, how="left"))
+    status = (F.when(~F.coalesce("validation_ok", F.lit(False)), "failed validation")
+              .when(~F.coalesce("params_ok", F.lit(False)), "missing league averages")
+              .otherwise("ok"))
+    return out.select(*SK, "stage_rows", F.coalesce("league_rows", F.lit(0)).cast("bigint")
+                      .alias("league_rows"), F.coalesce("validation_ok", F.lit(False))
+                      .alias("validation_ok"), "failed_checks",
+                      F.coalesce("params_ok", F.lit(False)).alias("params_ok"),
+                      status.alias("status"))

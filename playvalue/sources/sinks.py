@@ -56,3 +56,72 @@ def write_season_report(values: DataFrame, errors: DataFrame | None, out_dir: st
             *[c for c in errors.columns if c not in SK])).alias("errors"))
         report = report.join(errs, on=SK, how="left")
     report.write.mode("overwrite").partitionBy(*SK).json(os.path.join(out_dir, kind))
+
+
+def csv_ready(df: DataFrame) -> DataFrame:
+    """Booleans as True/False text; everything else as Spark writes it (doubles in their
+    shortest round-trip form, NULL as an empty cell)."""
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if field.dataType.typeName() == "boolean":
+            c = F.when(c, "True").when(~c, "False")
+        cols.append(c.alias(field.name))
+    return df.select(*cols)
+
+
+def export_season_csv(lt: DataFrame, out_dir: str) -> None:
+    """One CSV file per season: header of contract labels, then the season's rows.
+
+    Each season's rows go to one task (a season holds a bounded number of players). The
+    files are written to a staging folder and each season folder is then moved into
+    place, replacing the old one whole.
+    """
+    from playvalue.constants import CONTRACT_LABELS
+    import uuid
+    spark = lt.sparkSession
+    named = lt.where(F.col("Player").isNotNull()
+                     & ~F.col("Player").rlike(r"^[\s\p{Z}]*$"))
+    ready = csv_ready(named.select(*[F.col(f"`{c}`") for c in CONTRACT_LABELS]))
+    ready = ready.withColumn("_season", F.col("Year")).withColumn(
+        "_season_type", F.col("`Season type`"))
+    staging = os.path.join(out_dir, f"_staging-{uuid.uuid4().hex}")
+    (ready.repartition("_season", "_season_type").write.mode("overwrite")
+     .partitionBy("_season", "_season_type").option("header", True)
+     .option("nullValue", "").option("emptyValue", "").csv(staging))
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    stage_path = jvm.org.apache.hadoop.fs.Path(staging)
+    fs = stage_path.getFileSystem(conf)
+    for season_dir in fs.listStatus(stage_path):
+        if not season_dir.isDirectory():
+            continue
+        for type_dir in fs.listStatus(season_dir.getPath()):
+            if not type_dir.isDirectory():
+                continue
+            name = f"{season_dir.getPath().getName()}/{type_dir.getPath().getName()}"
+            target = jvm.org.apache.hadoop.fs.Path(os.path.join(out_dir, name))
+            fs.mkdirs(target.getParent())
+            if fs.exists(target):
+                fs.delete(target, True)
+            fs.rename(type_dir.getPath(), target)
+    fs.delete(stage_path, True)
+
+
+def read_season_csv(spark, out_dir: str) -> DataFrame:
+    """Read the per-season CSV files back with the contract schema."""
+    from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
+    from playvalue.constants import BOOLEAN_LABELS, CONTRACT_LABELS, STRING_LABELS
+    fields = []
+    for c in CONTRACT_LABELS:
+        kind = StringType() if c in STRING_LABELS or c in BOOLEAN_LABELS else DoubleType()
+        fields.append(StructField(c, kind))
+    df = (spark.read.option("header", True).option("basePath", out_dir)
+          .schema(StructType(fields)).csv(os.path.join(out_dir, "_season=*", "_season_type=*")))
+    cols = []
+    for c in CONTRACT_LABELS:
+        col = F.col(f"`{c}`")
+        if c in BOOLEAN_LABELS:
+            col = F.when(col == "True", True).when(col == "False", False)
+        cols.append(col.cast(BooleanType()).alias(c) if c in BOOLEAN_LABELS else col.alias(c))
+    return df.select(*cols)
