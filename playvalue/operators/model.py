@@ -191,6 +191,13 @@ def league_rates(players: DataFrame, params: DataFrame) -> DataFrame:
 
 
 # ----- stage 3: values ----------------------------------------------------------------------
+def points_above_baseline(slug: str) -> Column:
+    """pab = pts + (scoring_tovs - poss r) k - base scoring_plays; NULL without plays."""
+    pab = (F.col(f"{slug}_pts") + (F.col(f"{slug}_st") - F.col(f"{slug}_poss") * F.col("r"))
+           * F.col("k") - F.col(f"base_{slug}") * F.col(f"{slug}_sp"))
+    return F.when(F.col(f"{slug}_sp").isNotNull(), pab)
+
+
 def player_values(players: DataFrame, league: DataFrame) -> DataFrame:
     """Points above baseline, playmaking allocation, transition value and role roll-ups.
 
@@ -200,13 +207,11 @@ def player_values(players: DataFrame, league: DataFrame) -> DataFrame:
     lg_cols = ["tr_ppp", "tr_tov", "tr_freq", "ratio", "l", "r", "h_tov"] + [
         f"base_{s}" for s in HALF_COURT_SLUGS]
     out = players.join(F.broadcast(league.select(*SK, *lg_cols)), on=SK, how="left")
-    k, r = F.col("k"), F.col("r")
+    k = F.col("k")
     # level 1: per-play-type value, playmaking denominator, padded efficiency
     level1 = {}
     for s in HALF_COURT_SLUGS:
-        pab = (F.col(f"{s}_pts") + (F.col(f"{s}_st") - F.col(f"{s}_poss") * r) * k
-               - F.col(f"base_{s}") * F.col(f"{s}_sp"))
-        level1[f"{s}_pab"] = F.when(F.col(f"{s}_sp").isNotNull(), pab)
+        level1[f"{s}_pab"] = points_above_baseline(s)
     level1["d"] = F.col("tr_f") * F.col("ratio") + F.col("hc_f")
     level1["padded"] = F.when(F.col("x") > 0, (PADDING_PLAYS * F.col("l") + F.col("p"))
                               / (F.col("x") + PADDING_PLAYS)).otherwise(F.lit(0.0))

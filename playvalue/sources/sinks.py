@@ -28,6 +28,17 @@ def write_pulls(df: DataFrame, out_dir: str) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def write_partitions(df: DataFrame, out_dir: str, keys: list[str]) -> None:
+    """Replace only the partitions (by ``keys``) present in ``df``."""
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.write.mode("overwrite").partitionBy(*keys).parquet(out_dir)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
 def write_snapshot(df: DataFrame, out_dir: str) -> None:
     """Replace the seasons present in ``df`` in a partitioned snapshot table."""
     write_pulls(df, out_dir)
