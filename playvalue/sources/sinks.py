@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from playvalue.constants import SK
 
 
+# Header line, empty cells for NULL, and text kept exactly (no trimming of padded names).
+CSV_OPTIONS = {"header": True, "nullValue": "", "emptyValue": "",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_pulls(df: DataFrame, out_dir: str) -> None:
     """Write landed rows partitioned by season and season type. Only the partitions
     present in ``df`` are replaced, so landing the same pulls twice changes nothing."""
@@ -46,8 +51,8 @@ def write_snapshot(df: DataFrame, out_dir: str) -> None:
 
 def write_csv(df: DataFrame, out_dir: str, header: bool = True) -> None:
     """One CSV file with a header; missing values as empty cells."""
-    (df.coalesce(1).write.mode("overwrite").option("header", header)
-     .option("emptyValue", "").option("nullValue", "").csv(out_dir))
+    (df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS)
+     .option("header", header).csv(out_dir))
 
 
 def write_json(df: DataFrame, out_dir: str) -> None:
@@ -98,8 +103,7 @@ def export_season_csv(lt: DataFrame, out_dir: str) -> None:
         "_season_type", F.col("`Season type`"))
     staging = os.path.join(out_dir, f"_staging-{uuid.uuid4().hex}")
     (ready.repartition("_season", "_season_type").write.mode("overwrite")
-     .partitionBy("_season", "_season_type").option("header", True)
-     .option("nullValue", "").option("emptyValue", "").csv(staging))
+     .partitionBy("_season", "_season_type").options(**CSV_OPTIONS).csv(staging))
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
     stage_path = jvm.org.apache.hadoop.fs.Path(staging)
@@ -127,7 +131,7 @@ def read_season_csv(spark, out_dir: str) -> DataFrame:
     for c in CONTRACT_LABELS:
         kind = StringType() if c in STRING_LABELS or c in BOOLEAN_LABELS else DoubleType()
         fields.append(StructField(c, kind))
-    df = (spark.read.option("header", True).option("basePath", out_dir)
+    df = (spark.read.options(**CSV_OPTIONS).option("basePath", out_dir)
           .schema(StructType(fields)).csv(os.path.join(out_dir, "_season=*", "_season_type=*")))
     cols = []
     for c in CONTRACT_LABELS:
