@@ -64,7 +64,7 @@ def player_base(stage: DataFrame, box: DataFrame, passing: DataFrame,
 
 def scoring_plays(consolidated: DataFrame, base: DataFrame) -> DataFrame:
     """Per staged player and play type: turnovers split into scoring and playmaking ones,
-    and scoring plays. Rounding is half to even, as in the reference spreadsheets."""
+    and scoring plays. Rounding is half to even, as pandas and Python round."""
     rows = (consolidated.where(F.col("poss").isNotNull())
             .withColumn("slug", slug_expr())
             .join(base.select(*PK, F.col("scoring_tov_share").alias("_share")), on=PK,

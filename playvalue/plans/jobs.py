@@ -15,12 +15,12 @@ from playvalue.functions.exprs import is_blank
 from playvalue.operators import golden as quality_golden
 from playvalue.operators import identity, landing, model, quality, shots, staging, views
 from playvalue.operators import master as master_ops
-from playvalue.plans.season_model import SeasonModel
+from playvalue.plans.season_model import SeasonModel, shared_model
 from playvalue.sources import feeds, league_pages, pbp, sinks
 
 
 def _model(spark: SparkSession, root: str) -> SeasonModel:
-    return SeasonModel(spark, root)
+    return shared_model(spark, root)
 
 
 # ===== identities ================================================================================
@@ -36,16 +36,26 @@ def clean_names(spark: SparkSession, root: str) -> DataFrame:
     return identity.clean_names(values)
 
 
-def build_player_aliases(spark: SparkSession, root: str, out_dir: str | None = None
-                         ) -> DataFrame:
-    """The alias table: each provider spelling mapped to one canonical player. With
-    ``out_dir``, writes the alias table and the player dimension as CSV."""
-    m = _model(spark, root)
-    aliases = m.aliases.select("player_key", "display_name", "source", "source_name",
-                               "source_key")
+def build_player_aliases(spark: SparkSession, root: str, out_dir: str | None = None,
+                         sheets_folder: str | None = None) -> DataFrame:
+    """The alias table: each provider spelling mapped to one canonical player.
+
+    Sheets come from the landed ``name_sheets`` table, or with ``sheets_folder`` straight
+    from the yearly CSV files. Collisions are reported (``alias_collisions``) before the
+    first spelling per key is kept. With ``out_dir``, writes the alias table, the player
+    dimension and the collisions as CSV."""
+    if sheets_folder:
+        from playvalue.sources.name_sheets import read_name_sheets
+        sheets = read_name_sheets(spark, sheets_folder)
+    else:
+        sheets = feeds.read_table(spark, root, "name_sheets")
+    full = identity.build_aliases(sheets)
+    aliases = full.select("player_key", "display_name", "source", "source_name", "source_key")
     if out_dir:
+        sinks.write_csv(identity.alias_collisions(sheets).withColumn(
+            "player_keys", F.concat_ws("|", "player_keys")), f"{out_dir}/alias_collisions")
         sinks.write_csv(aliases, f"{out_dir}/player_aliases")
-        sinks.write_csv(identity.player_dimension(m.aliases), f"{out_dir}/players")
+        sinks.write_csv(identity.player_dimension(full), f"{out_dir}/players")
     return aliases
 
 
@@ -703,8 +713,8 @@ def compare_to_golden(spark: SparkSession, root: str, golden: DataFrame | None =
     if golden is None:
         from playvalue.session import work_dir
         import uuid
-        path = work_dir(spark, "exports", f"golden-{uuid.uuid4().hex}")
-        sinks.export_season_csv(lt, path)
+        path = sinks.export_season_csv(lt, work_dir(spark, "exports",
+                                                    f"golden-{uuid.uuid4().hex}"))
         golden = sinks.read_season_csv(spark, path)
     return quality_golden.compare(lt, golden, tolerance, top)
 

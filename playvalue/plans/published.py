@@ -59,8 +59,8 @@ def _publish(spark: SparkSession, name: str, fingerprint: str, build) -> str:
 
 
 def published_league_table(spark: SparkSession, root: str) -> DataFrame:
-    from playvalue.plans.season_model import SeasonModel
+    from playvalue.plans.season_model import shared_model
     path = _publish(spark, "league_table", inputs_fingerprint(spark, root),
-                    lambda: SeasonModel(spark, root).league_table)
+                    lambda: shared_model(spark, root).league_table)
     df = spark.read.parquet(path)
     return df.select(*[df[f"`{c}`"] for c in CONTRACT_LABELS], "player_id")

@@ -19,6 +19,28 @@ from playvalue.session import cut_lineage
 from playvalue.sources import feeds, league_pages, pbp
 
 
+_SHARED: dict[tuple, "SeasonModel"] = {}
+
+
+def shared_model(spark: SparkSession, root: str) -> "SeasonModel":
+    """The session's model of the landed tables under ``root`` in their current version.
+
+    Jobs in one session share its written stage tables (staging snapshot, per-player
+    model, values), as later phases read a published staging snapshot instead of
+    restaging. A change to the landed files gives a new version and a fresh model.
+    """
+    from playvalue.plans.published import inputs_fingerprint
+    key = (spark.sparkContext.applicationId, root, inputs_fingerprint(spark, root))
+    model = _SHARED.get(key)
+    if model is None:
+        model = _SHARED[key] = SeasonModel(spark, root)
+    return model
+
+
+def clear_shared_models() -> None:
+    _SHARED.clear()
+
+
 class SeasonModel:
     def __init__(self, spark: SparkSession, root: str, materialize: bool = True):
         self.spark = spark

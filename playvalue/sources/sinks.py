@@ -1,66 +1,81 @@
 """Sinks: partitioned Parquet snapshots, JSON reports and CSV exports.
 
-Replacing published data never exposes a partial result: a new version is written to a
-fresh folder first and only then becomes the one readers are pointed at (or, for
-partitioned tables, Spark's dynamic partition overwrite swaps whole season partitions).
+Every write goes to a new version folder ``<out_dir>/v=<time>-<id>`` and is committed
+whole (Spark writes ``_SUCCESS`` last), so readers never see a partial result and a
+replay writes an identical version instead of touching the previous one. Nothing here
+deletes or overwrites data it did not create in the same call; readers pick the newest
+complete version with :func:`latest_version`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playvalue.constants import SK
 
-
 # Header line, empty cells for NULL, and text kept exactly (no trimming of padded names).
 CSV_OPTIONS = {"header": True, "nullValue": "", "emptyValue": "",
                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_pulls(df: DataFrame, out_dir: str) -> None:
-    """Write landed rows partitioned by season and season type. Only the partitions
-    present in ``df`` are replaced, so landing the same pulls twice changes nothing."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*SK).parquet(out_dir)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def new_version(out_dir: str) -> str:
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return os.path.join(out_dir, f"v={stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def latest_version(spark, out_dir: str) -> str | None:
+    """The newest committed version folder under ``out_dir`` (None when there is none)."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    versions = sorted(st.getPath().getName() for st in fs.listStatus(root)
+                      if st.isDirectory() and st.getPath().getName().startswith("v="))
+    for name in reversed(versions):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(out_dir, name, "_SUCCESS"))):
+            return os.path.join(out_dir, name)
+    return None
 
 
-def write_partitions(df: DataFrame, out_dir: str, keys: list[str]) -> None:
-    """Replace only the partitions (by ``keys``) present in ``df``."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*keys).parquet(out_dir)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def write_partitions(df: DataFrame, out_dir: str, keys: list[str]) -> str:
+    """A new version of a table partitioned by ``keys``; returns its folder."""
+    path = new_version(out_dir)
+    df.write.mode("errorifexists").partitionBy(*keys).parquet(path)
+    return path
 
 
-def write_snapshot(df: DataFrame, out_dir: str) -> None:
-    """Replace the seasons present in ``df`` in a partitioned snapshot table."""
-    write_pulls(df, out_dir)
+def write_pulls(df: DataFrame, out_dir: str) -> str:
+    """Landed rows, partitioned by season and season type."""
+    return write_partitions(df, out_dir, SK)
 
 
-def write_csv(df: DataFrame, out_dir: str, header: bool = True) -> None:
+def write_snapshot(df: DataFrame, out_dir: str) -> str:
+    """A staging snapshot, partitioned by season and season type."""
+    return write_partitions(df, out_dir, SK)
+
+
+def write_csv(df: DataFrame, out_dir: str, header: bool = True) -> str:
     """One CSV file with a header; missing values as empty cells."""
-    (df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS)
-     .option("header", header).csv(out_dir))
+    path = new_version(out_dir)
+    (df.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS)
+     .option("header", header).csv(path))
+    return path
 
 
-def write_json(df: DataFrame, out_dir: str) -> None:
-    df.write.mode("overwrite").json(out_dir)
+def write_json(df: DataFrame, out_dir: str) -> str:
+    path = new_version(out_dir)
+    df.write.mode("errorifexists").json(path)
+    return path
 
 
 def write_season_report(values: DataFrame, errors: DataFrame | None, out_dir: str,
-                        kind: str, run_at: dt.datetime | None = None) -> None:
+                        kind: str, run_at: dt.datetime | None = None) -> str:
     """Per-season JSON report: metadata, the values as a nested struct, and page errors."""
     run_at = run_at or dt.datetime.now(dt.timezone.utc)
     value_cols = [c for c in values.columns if c not in SK]
@@ -71,7 +86,9 @@ def write_season_report(values: DataFrame, errors: DataFrame | None, out_dir: st
         errs = errors.groupBy(*SK).agg(F.collect_list(F.struct(
             *[c for c in errors.columns if c not in SK])).alias("errors"))
         report = report.join(errs, on=SK, how="left")
-    report.write.mode("overwrite").partitionBy(*SK).json(os.path.join(out_dir, kind))
+    path = new_version(os.path.join(out_dir, kind))
+    report.write.mode("errorifexists").partitionBy(*SK).json(path)
+    return path
 
 
 def csv_ready(df: DataFrame) -> DataFrame:
@@ -86,45 +103,26 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def export_season_csv(lt: DataFrame, out_dir: str) -> None:
+def export_season_csv(lt: DataFrame, out_dir: str) -> str:
     """One CSV file per season: header of contract labels, then the season's rows.
 
-    Each season's rows go to one task (a season holds a bounded number of players). The
-    files are written to a staging folder and each season folder is then moved into
-    place, replacing the old one whole.
+    Each season's rows go to one task (a season holds a bounded number of players) and
+    land in ``<version>/_season=<season>/_season_type=<type>/``. Returns the version.
     """
     from playvalue.constants import CONTRACT_LABELS
-    import uuid
-    spark = lt.sparkSession
     named = lt.where(F.col("Player").isNotNull()
                      & ~F.col("Player").rlike(r"^[\s\p{Z}]*$"))
     ready = csv_ready(named.select(*[F.col(f"`{c}`") for c in CONTRACT_LABELS]))
     ready = ready.withColumn("_season", F.col("Year")).withColumn(
         "_season_type", F.col("`Season type`"))
-    staging = os.path.join(out_dir, f"_staging-{uuid.uuid4().hex}")
-    (ready.repartition("_season", "_season_type").write.mode("overwrite")
-     .partitionBy("_season", "_season_type").options(**CSV_OPTIONS).csv(staging))
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    stage_path = jvm.org.apache.hadoop.fs.Path(staging)
-    fs = stage_path.getFileSystem(conf)
-    for season_dir in fs.listStatus(stage_path):
-        if not season_dir.isDirectory():
-            continue
-        for type_dir in fs.listStatus(season_dir.getPath()):
-            if not type_dir.isDirectory():
-                continue
-            name = f"{season_dir.getPath().getName()}/{type_dir.getPath().getName()}"
-            target = jvm.org.apache.hadoop.fs.Path(os.path.join(out_dir, name))
-            fs.mkdirs(target.getParent())
-            if fs.exists(target):
-                fs.delete(target, True)
-            fs.rename(type_dir.getPath(), target)
-    fs.delete(stage_path, True)
+    path = new_version(out_dir)
+    (ready.repartition("_season", "_season_type").write.mode("errorifexists")
+     .partitionBy("_season", "_season_type").options(**CSV_OPTIONS).csv(path))
+    return path
 
 
 def read_season_csv(spark, out_dir: str) -> DataFrame:
-    """Read the per-season CSV files back with the contract schema."""
+    """Read one export version's per-season CSV files back with the contract schema."""
     from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
     from playvalue.constants import BOOLEAN_LABELS, CONTRACT_LABELS, STRING_LABELS
     fields = []

@@ -81,8 +81,9 @@ def test_global_rank_is_consecutive(spark):
 
 def test_export_round_trip(spark, sf001, tmp_path):
     lt = jobs._lt(spark, sf001)
-    sinks.export_season_csv(lt, str(tmp_path / "csv"))
-    back = sinks.read_season_csv(spark, str(tmp_path / "csv"))
+    version = sinks.export_season_csv(lt, str(tmp_path / "csv"))
+    assert sinks.latest_version(spark, str(tmp_path / "csv")) == version
+    back = sinks.read_season_csv(spark, version)
     original = lt.select(*[F.col(f"`{c}`") for c in CONTRACT_LABELS])
     assert back.count() == original.count()
     assert original.exceptAll(back).count() == 0

@@ -54,3 +54,25 @@ def test_aliases_first_spelling_wins_and_collisions_reported(spark):
     collisions = identity.alias_collisions(sheets).collect()
     assert [(c.source, c.source_key, c.player_keys) for c in collisions] == [
         ("bbi", "shared", ["betatwo", "gammathree"])]
+
+
+def test_name_sheets_read_by_own_header(spark, tmp_path):
+    from playvalue.sources.name_sheets import read_name_sheets
+    folder = tmp_path / "sheets"
+    folder.mkdir()
+    # made-up sheets: a four-column UTF-8 file with a byte-order mark and a padding line,
+    # and a three-column cp1252 file whose columns come in another order
+    (folder / "names_2020.csv").write_bytes(
+        "﻿BBI Names,PBP stats names,Synergy names,NBA Names\n"
+        "Nikola Jokic,N. Jokic,NIKOLA JOKIC,Nikola Jokić\n,,,\n".encode("utf-8"))
+    (folder / "names_2024.csv").write_bytes(
+        "NBA Names,BBI Names,PBP stats names\nJosé Alvarado,Jose Alvarado,J. Alvarado\n"
+        .encode("cp1252"))
+    rows = sorted(read_name_sheets(spark, str(folder)).collect(),
+                  key=lambda r: (r.file_name, r.row_no))
+    assert [(r.file_name, r.row_no) for r in rows] == [
+        ("names_2020.csv", 0), ("names_2020.csv", 1), ("names_2024.csv", 0)]
+    assert rows[0].nba_name == "Nikola Jokić" and rows[0].synergy_name == "NIKOLA JOKIC"
+    assert rows[1].nba_name == ""
+    assert rows[2].nba_name == "José Alvarado" and rows[2].bbi_name == "Jose Alvarado"
+    assert rows[2].synergy_name is None
