@@ -81,3 +81,24 @@ def unit_divisor(unit: str, gp: str = "gp", minutes: str = "minutes",
         return F.when(m.isNotNull(), F.greatest(m, F.lit(1e-9)) / 36.0)
     p = F.col(off_poss).cast("double")
     return F.when(p.isNotNull(), F.greatest(p, F.lit(1e-9)) / 75.0)
+
+
+def coerce_types(df, schema):
+    """Type an all-string table: blank or unparseable numbers become NULL, 'True' and
+    'False' become booleans, text stays as given. ``schema`` is a StructType."""
+    from pyspark.sql.types import BooleanType, StringType
+    cols = []
+    for field in schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, StringType):
+            cols.append(c.alias(field.name))
+        elif isinstance(field.dataType, BooleanType):
+            text = F.regexp_replace(c, "^" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+$", "")
+            cols.append(F.when(text == "True", True).when(text == "False", False)
+                        .alias(field.name))
+        else:
+            text = F.regexp_replace(c, "^" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+$", "")
+            value = text.try_cast("double")
+            value = F.when(F.isnan(value), None).otherwise(value)
+            cols.append(value.cast(field.dataType).alias(field.name))
+    return df.select(*cols)

@@ -224,6 +224,7 @@ def player_values(players: DataFrame, league: DataFrame) -> DataFrame:
         level2[f"{cat}_plays"] = _sum([zero(f"{s}_sp") for s in slugs])
         level2[f"{cat}_tovs"] = _sum([zero(f"{s}_st") for s in slugs])
         level2[f"{cat}_pab"] = _sum([zero(f"{s}_pab") for s in slugs])
+    level2["all_pts"] = _sum([zero(f"{sl}_pts") for sl in SLUGS])
     pos = F.col("d") > 0
     level2["hc_pts"] = F.when(pos, F.col("hc_f") * F.col("p") / F.col("d")).otherwise(
         F.lit(0.0))
@@ -237,6 +238,12 @@ def player_values(players: DataFrame, league: DataFrame) -> DataFrame:
     level2["q"] = F.when(has_tr, F.when(F.col("off_poss") > 0, 100.0 * tr_plays
                                         / F.col("off_poss")).otherwise(F.lit(0.0)))
     out = out.withColumns(level2)
+    raw = [f"{sl}_{f}" for sl in HALF_COURT_SLUGS for f in ("pts", "poss", "st", "tt", "fgm")]
+    raw += [f"base_{sl}" for sl in HALF_COURT_SLUGS] + ["transition_fgm"]
+    raw += ["ast", "ast_adj", "secondary_ast", "potential_ast", "ast_pts_created",
+            "bad_pass_turnovers", "bad_pass_oob_turnovers", "ft", "bad", "obs", "hcs", "trs",
+            "hc_share", "hc_c", "tr_c", "f", "pass_tovs"]
+    out = out.drop(*[c for c in raw if c in out.columns])
     # level 3: half-court playmaking value and the blended transition baseline
     u = strict_min(F.col("q"), F.col("tr_freq"))
     b = F.when(F.col("q") > 0, (u * F.col("tr_ppp") + (F.col("q") - u) * F.col("h"))
@@ -280,13 +287,14 @@ def rollups(out: DataFrame) -> DataFrame:
         level1[f"g_{g}_prf"] = prf.cast("double")
         level1[f"g_{g}_plays"] = plays.cast("double")
         level1[f"g_{g}_pc"] = pc.cast("double")
-    level1["g_scoring_prf"] = _sum([zero(f"{s}_pts") for s in SLUGS])
+    level1["g_scoring_prf"] = F.col("all_pts")
     level1["g_scoring_plays"] = _sum([zero(f"{s}_sp") for s in SLUGS])
     level1["g_scoring_pc"] = _sum([zero(f"{s}_pab") for s in HALF_COURT_SLUGS]) + zero("sc_pc")
     level1["g_playmaking_prf"] = zero("hc_pts") + zero("tr_pts")
     level1["g_playmaking_plays"] = F.col("t")
     level1["g_playmaking_pc"] = zero("hc_pab") + zero("pm_pc")
     out = out.withColumns(level1)
+    out = out.drop(*[f"{sl}_sp" for sl in SLUGS if sl != "transition"])
     for name, parts in [("off_ball", ["partner", "space", "crash"]),
                         ("half_court", ["on_ball", "off_ball"]),
                         ("total", ["half_court", "transition"])]:

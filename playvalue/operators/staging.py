@@ -160,3 +160,29 @@ def staged_pbp(entries: DataFrame) -> DataFrame:
 
 def latest_ts_of(rows: DataFrame) -> DataFrame:
     return latest_fetch(rows)
+
+
+def prefix_columns(df: DataFrame, prefix: str, keep: list[str] | None = None) -> DataFrame:
+    """Namespace every column except ``keep`` by its source prefix."""
+    keep = keep if keep is not None else PK
+    return df.withColumnsRenamed({c: f"{prefix}{c}" for c in df.columns if c not in keep})
+
+
+def wide_stage(stage: DataFrame, box: DataFrame, passing: DataFrame, pbp: DataFrame,
+               play_types_wide: DataFrame, params: DataFrame) -> DataFrame:
+    """The staging snapshot in its wide export form: one row per stage player with
+    source-prefixed columns (``box__``, ``pass__``, ``pbp__``, ``pt_<slug>__``, ``lg__``).
+
+    Play types arrive already pivoted (one struct per slug); their fields are flattened
+    here, so the export keeps the nine statistics of each play type as columns.
+    """
+    pt_cols = [F.col(f"{s}.{name}").alias(f"pt_{s}__{name}") for s in SLUGS
+               for name, _ in PLAY_STATS]
+    pt = play_types_wide.select(*PK, *pt_cols)
+    out = (stage.join(prefix_columns(box, "box__"), on=PK, how="left")
+           .join(prefix_columns(passing, "pass__"), on=PK, how="left")
+           .join(prefix_columns(pbp, "pbp__"), on=PK, how="left")
+           .join(pt, on=PK, how="left")
+           .join(F.broadcast(prefix_columns(params, "lg__", keep=["season", "season_type"])),
+                 on=["season", "season_type"], how="left"))
+    return out

@@ -377,6 +377,18 @@ def build_stage_season(spark: SparkSession, root: str, out_dir: str | None = Non
     return out
 
 
+def stage_wide_export(spark: SparkSession, root: str, out_dir: str | None = None
+                      ) -> DataFrame:
+    """The staging snapshot in wide form, source-prefixed, as exported for spreadsheets."""
+    m = _model(spark, root)
+    wide = staging.wide_stage(
+        m.stage, m.box_records.drop("player_name"), m.passing_staged, m.pbp_staged,
+        staging.pivot_play_types(m.play_types_staged), m.league_averages)
+    if out_dir:
+        sinks.write_snapshot(wide, out_dir)
+    return wide
+
+
 # ===== value model ===============================================================================
 def assist_point_share(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).assist_share

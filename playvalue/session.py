@@ -28,6 +28,9 @@ def build_session(master: str | None = None, app_name: str = "playvalue",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # The per-player model rows are wider than the default 100-field limit of
+        # whole-stage code generation; keep them compiled.
+        "spark.sql.codegen.maxFields": "1000",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

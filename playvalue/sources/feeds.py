@@ -101,3 +101,31 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 def pull_keys(df: DataFrame) -> DataFrame:
     return df.select(*PULL).distinct()
+
+
+def scan_seasons(spark: SparkSession, root: str, table: str,
+                 seasons: list[tuple[str, str]] | None = None,
+                 columns: list[str] | None = None) -> DataFrame:
+    """A landed table restricted to some (season, season_type) pairs and columns.
+
+    The season filter and the column list reach the Parquet scan (pushed filters and a
+    pruned read schema); a required table that is missing is an error.
+    """
+    df = read_table(spark, root, table)
+    if seasons:
+        cond = None
+        for season, season_type in seasons:
+            one = (F.col("season") == season) & (F.col("season_type") == season_type)
+            cond = one if cond is None else cond | one
+        df = df.where(cond)
+    if columns:
+        df = df.select(*columns)
+    return df
+
+
+def union_play_types(per_type: dict[str, DataFrame]) -> DataFrame:
+    """Stack per-play-type feeds (one DataFrame per feed name) into the long table, each
+    row tagged with its play type."""
+    from functools import reduce
+    tagged = [df.withColumn("play_type", F.lit(name)) for name, df in per_type.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)

@@ -62,8 +62,11 @@ def parse_sheet(file_name: str, data: bytes) -> list[dict]:
     return rows
 
 
+SHEET_COLUMNS = ["file_name", "row_no", "bbi_name", "pbp_name", "synergy_name", "nba_name"]
+
+
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = [f.name for f in schema_of("name_sheets").fields]
+    columns = SHEET_COLUMNS
     for batch in batches:
         rows = []
         for path, content in zip(batch["path"], batch["content"]):

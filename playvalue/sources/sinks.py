@@ -138,3 +138,10 @@ def read_season_csv(spark, out_dir: str) -> DataFrame:
             col = F.when(col == "True", True).when(col == "False", False)
         cols.append(col.cast(BooleanType()).alias(c) if c in BOOLEAN_LABELS else col.alias(c))
     return df.select(*cols)
+
+
+def read_season_report(spark, path: str) -> DataFrame:
+    """Read a season report written by :func:`write_season_report` back as one row per
+    season with its values unwrapped (the JSON ``values`` envelope flattened)."""
+    df = spark.read.json(path)
+    return df.select(*SK, "kind", "generated_at", "values.*")
