@@ -11,12 +11,16 @@ from playvalue.constants import CONTRACT_LABELS
 from playvalue.functions.names import name_lookup
 from playvalue.operators.identity import canonical_by_key
 from playvalue.operators.views import L
+from playvalue.session import cut_lineage
 
 MASTER_KEY = ["Player", "Year", "Season type", "Tm"]
 
 
-def _all_blank(columns: list[str]):
-    blanks = [L(c).isNull() | L(c).cast("string").rlike(r"^[\s\p{Z}]*$") for c in columns]
+def _all_blank(df: DataFrame, columns: list[str]):
+    """Every listed column is NULL, or (text columns) empty or white space only."""
+    text = {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}
+    blanks = [(L(c).isNull() | L(c).rlike(r"^[\s\p{Z}]*$")) if c in text else L(c).isNull()
+              for c in columns]
     return reduce(lambda a, b: a & b, blanks)
 
 
@@ -26,9 +30,9 @@ def build_master(lt: DataFrame, aliases: DataFrame) -> tuple[DataFrame, DataFram
     Per season table: drop blank rows and rows without a player, rename players to their
     canonical name, and reject the whole season table when a key repeats inside it. The
     surviving tables are stacked; a key repeated across tables keeps the later table's row
-    (an aggregate with ``max_by`` on the table order, not a sort of the whole master).
+    (a per-key maximum of the table order joined back, not a sort of the whole master).
     """
-    rows = lt.where(~_all_blank(CONTRACT_LABELS)).where(
+    rows = lt.where(~_all_blank(lt, CONTRACT_LABELS)).where(
         ~(L("Player").isNull() | L("Player").rlike(r"^[\s\p{Z}]*$")))
     names = name_lookup(rows, "Player").select(
         F.col("raw_name").alias("_raw"), F.col("clean_name").alias("_clean"),
@@ -41,16 +45,23 @@ def build_master(lt: DataFrame, aliases: DataFrame) -> tuple[DataFrame, DataFram
             .drop("_raw", "_clean", "_key", "_canon"))
     rows = rows.withColumn("source_season", L("Year")).withColumn(
         "_table", F.struct(L("Year"), L("Season type")))
+    # Renamed rows feed three aggregates and a join: write them once.
+    rows = cut_lineage(rows, "master_rows")
     dup = (rows.groupBy("_table", *[L(k).alias(k) for k in MASTER_KEY])
            .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1))
+    # One row per rejected season table (bounded by the number of seasons).
     rejected = dup.groupBy("_table").agg(F.count(F.lit(1)).alias("n_duplicate_keys"))
-    kept = rows.join(rejected.select("_table"), on="_table", how="left_anti")
-    cols = [c for c in kept.columns if c not in MASTER_KEY and c != "_table"]
-    latest = kept.groupBy(*[L(k).alias(k) for k in MASTER_KEY]).agg(
-        F.max_by(F.struct(*[L(c).alias(c) for c in cols]), F.col("_table")).alias("_row"))
-    master = latest.select(*[L(k) for k in MASTER_KEY], "_row.*")
-    master = master.select(*[L(c).alias(c) for c in CONTRACT_LABELS], "player_id",
-                           "source_season")
+    kept = rows.join(F.broadcast(rejected.select("_table")), on="_table", how="left_anti")
+    # The later table wins a key: find each key's last table (a narrow aggregate), then
+    # keep the rows of that table. Keys are null-safe: a blank team still forms a key.
+    keys = [L(k).alias(f"_k{i}") for i, k in enumerate(MASTER_KEY)]
+    last = kept.groupBy(*keys).agg(F.max("_table").alias("_last"))
+    tagged = kept.select("*", *keys)
+    cond = [tagged[f"_k{i}"].eqNullSafe(last[f"_k{i}"]) for i in range(len(MASTER_KEY))]
+    cond.append(tagged["_table"] == last["_last"])
+    winners = tagged.join(last, on=cond, how="left_semi")
+    master = winners.select(*[L(c).alias(c) for c in CONTRACT_LABELS], "player_id",
+                            "source_season")
     rejected = rejected.select(F.col("_table.Year").alias("season"),
                                F.col("_table.`Season type`").alias("season_type"),
                                "n_duplicate_keys")

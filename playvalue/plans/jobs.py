@@ -298,7 +298,7 @@ def check_feed_policy(spark: SparkSession, root: str) -> DataFrame:
 def consolidate_stints(spark: SparkSession, root: str) -> DataFrame:
     """Traded players' stints merged into one row per player and play type (latest pull)."""
     m = _model(spark, root)
-    out = staging.consolidate_stints(m.play_types_latest)
+    out = m.play_types_latest_consolidated
     return out.select(*PK, "play_type", "gp", "poss", "pts", "fgm", "fga", "ppp",
                       "tov_poss_pct", "score_poss_pct", "percentile", "n_stints")
 

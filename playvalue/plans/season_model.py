@@ -108,6 +108,11 @@ class SeasonModel:
     def play_types_latest(self) -> DataFrame:
         return feeds.latest_pull(self.play_types_known)
 
+    @cached_property
+    def play_types_latest_consolidated(self) -> DataFrame:
+        """Stints of each season's latest play-type pull merged per player and type."""
+        return self._cut(staging.consolidate_stints(self.play_types_latest), "stints")
+
     @cached_property
     def pbp_pages(self) -> DataFrame:
         return pbp.parse_pages(self.payloads)
@@ -185,7 +190,7 @@ class SeasonModel:
 
     @cached_property
     def shot_inputs_wide(self) -> DataFrame:
-        fgm = shots.slug_fgm_wide(staging.consolidate_stints(self.play_types_latest))
+        fgm = shots.slug_fgm_wide(self.play_types_latest_consolidated)
         totals = shots.passing_totals_by_season(self.stage, self.passing_staged)
         return totals.join(fgm, on=SK, how="left").fillna(0)
 
