@@ -642,13 +642,27 @@ def export_league_csv(spark: SparkSession, root: str, out_dir: str | None = None
 
 
 # ===== master and checks =========================================================================
+_MASTERS: dict[tuple, tuple[DataFrame, DataFrame]] = {}
+
+
+def _master(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The master of the published league table, built once per session and input
+    version (its renamed rows are a written table), as the audit and coverage jobs read
+    the same master the export writes."""
+    from playvalue.plans.published import inputs_fingerprint
+    key = (spark.sparkContext.applicationId, root, inputs_fingerprint(spark, root))
+    if key not in _MASTERS:
+        _MASTERS[key] = master_ops.build_master(_lt(spark, root), _model(spark, root).aliases)
+    return _MASTERS[key]
+
+
 def build_master(spark: SparkSession, root: str, out_dir: str | None = None,
                  full: bool = False) -> DataFrame:
     """All seasons under canonical names, later seasons winning repeated keys. With
     ``out_dir`` the master (all columns) is written as one CSV, plus the names without an
     alias and the season tables rejected for repeated keys."""
     m = _model(spark, root)
-    master, rejected = master_ops.build_master(_lt(spark, root), m.aliases)
+    master, rejected = _master(spark, root)
     if out_dir:
         sinks.write_csv(sinks.csv_ready(master.drop("player_id", "source_season")),
                         f"{out_dir}/master")

@@ -38,7 +38,11 @@ def shared_model(spark: SparkSession, root: str) -> "SeasonModel":
 
 
 def clear_shared_models() -> None:
+    """Forget the session's shared stage tables (the next job rebuilds from the landed
+    tables)."""
     _SHARED.clear()
+    from playvalue.plans import jobs
+    jobs._MASTERS.clear()
 
 
 class SeasonModel:
