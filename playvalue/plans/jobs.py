@@ -4,6 +4,7 @@ choose parameters or an output folder for the job's files."""
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -121,29 +122,40 @@ def unresolved_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ===== landing ===================================================================================
-def land_box_scores(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def _land(rows: DataFrame, out_dir: str | None, report_dir: str | None) -> None:
+    """Write the pulls that pass the feed policy; report the ones that fail."""
+    if out_dir:
+        sinks.write_pulls(rows.where("policy_ok").drop("policy_ok"), out_dir)
+    if report_dir:
+        failing = (rows.where(~F.col("policy_ok")).groupBy(*PULL)
+                   .agg(F.count(F.lit(1)).alias("n_rows")))
+        sinks.write_json(failing, report_dir)
+
+
+def land_box_scores(spark: SparkSession, root: str, out_dir: str | None = None,
+                    report_dir: str | None = None) -> DataFrame:
     """Every box-score pull, typed, with the per-pull policy flag; with ``out_dir`` the
     passing pulls are written partitioned by season and season type."""
     rows = landing.with_pull_policy(feeds.read_table(spark, root, "box_scores"), 150)
-    if out_dir:
-        sinks.write_pulls(rows.where("policy_ok").drop("policy_ok"), out_dir)
+    _land(rows, out_dir, report_dir)
     return rows.select(*PULL, "player_id", "player_name", "team_abbreviation", "gp",
                        "minutes", "policy_ok")
 
 
-def land_passing_totals(spark: SparkSession, root: str, out_dir: str | None = None
+def land_passing_totals(spark: SparkSession, root: str, out_dir: str | None = None,
+                        report_dir: str | None = None
                         ) -> DataFrame:
     rows = landing.with_pull_policy(feeds.read_table(spark, root, "passing_totals"), 150)
-    if out_dir:
-        sinks.write_pulls(rows.where("policy_ok").drop("policy_ok"), out_dir)
+    _land(rows, out_dir, report_dir)
     return rows.select(*PULL, "player_id", "ast", "ast_adj", "secondary_ast", "potential_ast",
                        "ast_pts_created", "policy_ok")
 
 
-def land_play_types(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def land_play_types(spark: SparkSession, root: str, out_dir: str | None = None,
+                    report_dir: str | None = None,
+                        report_dir: str | None = None) -> DataFrame:
     rows = landing.with_pull_policy(feeds.read_table(spark, root, "playtype_rows"), 500)
-    if out_dir:
-        sinks.write_pulls(rows.where("policy_ok").drop("policy_ok"), out_dir)
+    _land(rows, out_dir, report_dir)
     return rows.select(*PULL, "player_id", "team_abbreviation", "play_type", "gp", "poss",
                        "pts", "fgm", "fga", "tov_poss_pct", "score_poss_pct", "percentile",
                        "policy_ok")
@@ -159,6 +171,8 @@ def _pbp_pull_policy(pages: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def land_pbp_totals(spark: SparkSession, root: str, out_dir: str | None = None,
+                    report_dir: str | None = None,
+                        report_dir: str | None = None,
                     quarantine_dir: str | None = None) -> DataFrame:
     """Play-by-play entries of every readable page; unreadable or empty pages go to
     quarantine (written to ``quarantine_dir`` with their reason)."""
@@ -192,6 +206,11 @@ def land_shot_tracking(spark: SparkSession, root: str, report_dir: str | None =
     out = shots.tracking_totals(feeds.read_table(spark, root, "shot_tracking"))
     if report_dir:
         sinks.write_season_report(out, None, report_dir, "tracking_shots")
+        # A failed sanity check warns; it does not stop the run. One row per season.
+        failed = out.where(~(F.col("check_cs_pu") & F.col("check_cs_drib0"))).select(*SK)
+        seasons = [tuple(r) for r in failed.collect()]
+        if seasons:
+            warnings.warn(f"shot-tracking sanity checks failed for {seasons}")
     return out
 
 
@@ -204,8 +223,11 @@ def carry_forward(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).carry_forward
 
 
-def carry_forward_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per season and source: missing, carried and not-found player ids (sorted lists)."""
+def carry_forward_report(spark: SparkSession, root: str, out_dir: str | None = None
+                         ) -> DataFrame:
+    """Per season and source: missing, carried and not-found player ids (sorted lists).
+    With ``out_dir`` the report is written as JSON per season, with the box-score names
+    of the players missing passing data."""
     m = _model(spark, root)
     cf = m.carry_forward
     lists = cf.groupBy(*SK, "source").agg(
@@ -220,14 +242,30 @@ def carry_forward_report(spark: SparkSession, root: str) -> DataFrame:
     out = grid.join(lists, on=[*SK, "source"], how="left")
     out = out.select(*SK, "source", *[F.coalesce(c, empty).alias(c) for c in
                                       ["missing_ids", "carried_ids", "not_found_ids"]])
-    return out.select(*SK, "source", F.size("missing_ids").cast("bigint").alias("missing_count"),
-                      F.size("carried_ids").cast("bigint").alias("carried_count"),
-                      F.size("not_found_ids").cast("bigint").alias("not_found_count"),
-                      "missing_ids", "carried_ids", "not_found_ids")
+    out = out.select(*SK, "source", F.size("missing_ids").cast("bigint").alias("missing_count"),
+                     F.size("carried_ids").cast("bigint").alias("carried_count"),
+                     F.size("not_found_ids").cast("bigint").alias("not_found_count"),
+                     "missing_ids", "carried_ids", "not_found_ids")
+    if out_dir:
+        names = (cf.where(F.col("source") == "passing").join(m.stage, on=PK)
+                 .groupBy(*SK).agg(F.sort_array(F.collect_list("player_name")).alias(
+                     "missing_passing_names")))
+        report = (out.groupBy(*SK).agg(F.collect_list(F.struct(
+            "source", "missing_count", "carried_count", "not_found_count", "missing_ids",
+            "carried_ids", "not_found_ids")).alias("sources"))
+            .join(names, on=SK, how="left"))
+        report.write.partitionBy(*SK).json(sinks.new_version(out_dir))
+    return out
 
 
-def validate_stage(spark: SparkSession, root: str) -> DataFrame:
-    return staging_validation(_model(spark, root))
+def validate_stage(spark: SparkSession, root: str, report_dir: str | None = None
+                   ) -> DataFrame:
+    """Checks of each season's staging snapshot (labels, ids, row count, source coverage,
+    blank names); with ``report_dir`` the report is written as JSON."""
+    out = staging_validation(_model(spark, root))
+    if report_dir:
+        sinks.write_json(out, report_dir)
+    return out
 
 
 def staging_validation(m: SeasonModel, min_rows: int = 200, max_rows: int = 900,
