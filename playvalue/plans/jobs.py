@@ -143,8 +143,8 @@ def land_box_scores(spark: SparkSession, root: str, out_dir: str | None = None,
 
 
 def land_passing_totals(spark: SparkSession, root: str, out_dir: str | None = None,
-                        report_dir: str | None = None
-                        ) -> DataFrame:
+                        report_dir: str | None = None) -> DataFrame:
+    """Every passing-tracking pull with the per-pull policy flag (150 distinct rows)."""
     rows = landing.with_pull_policy(feeds.read_table(spark, root, "passing_totals"), 150)
     _land(rows, out_dir, report_dir)
     return rows.select(*PULL, "player_id", "ast", "ast_adj", "secondary_ast", "potential_ast",
@@ -152,8 +152,9 @@ def land_passing_totals(spark: SparkSession, root: str, out_dir: str | None = No
 
 
 def land_play_types(spark: SparkSession, root: str, out_dir: str | None = None,
-                    report_dir: str | None = None,
-                        report_dir: str | None = None) -> DataFrame:
+                    report_dir: str | None = None) -> DataFrame:
+    """Every play-type pull (all labels, the eleven play types stacked) with the per-pull
+    policy flag (500 distinct rows)."""
     rows = landing.with_pull_policy(feeds.read_table(spark, root, "playtype_rows"), 500)
     _land(rows, out_dir, report_dir)
     return rows.select(*PULL, "player_id", "team_abbreviation", "play_type", "gp", "poss",
@@ -171,8 +172,6 @@ def _pbp_pull_policy(pages: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def land_pbp_totals(spark: SparkSession, root: str, out_dir: str | None = None,
-                    report_dir: str | None = None,
-                        report_dir: str | None = None,
                     quarantine_dir: str | None = None) -> DataFrame:
     """Play-by-play entries of every readable page; unreadable or empty pages go to
     quarantine (written to ``quarantine_dir`` with their reason)."""
