@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from playvalue.plans import jobs
-from playvalue.sources import sinks
+from playvalue.sources import feeds, sinks
 
 
 def test_landing_writes_passing_pulls_and_reports_failures(spark, sf0001, tmp_path):
@@ -15,7 +15,11 @@ def test_landing_writes_passing_pulls_and_reports_failures(spark, sf0001, tmp_pa
     jobs.land_box_scores(spark, sf0001, out_dir=out)
     second = sinks.latest_version(spark, out)
     assert first != second
-    a, b = spark.read.parquet(first), spark.read.parquet(second)
+    # Pulls under the policy minimum are not written, so a version may hold no rows:
+    # read it with the feed's schema.
+    schema = feeds.schema_of("box_scores")
+    a = spark.read.schema(schema).parquet(first)
+    b = spark.read.schema(schema).parquet(second)
     assert a.count() == b.count() == rows.where("policy_ok").count()
     assert a.exceptAll(b).count() == 0
     failed = spark.read.json(sinks.latest_version(spark, rep))
