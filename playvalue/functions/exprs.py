@@ -10,13 +10,6 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def guarded_div(num, den, otherwise=0.0) -> Column:
-    """num / den when den > 0, else ``otherwise`` (a literal or column; None for NULL)."""
-    num, den = col(num), col(den)
-    other = F.lit(otherwise).cast("double") if not isinstance(otherwise, Column) else otherwise
-    return F.when(den > 0, num / den).otherwise(other)
-
-
 def null_div(num, den) -> Column:
     """num / den, NULL when den is NULL or 0 (never an error, never infinity)."""
     return F.try_divide(col(num).cast("double"), col(den).cast("double"))
@@ -31,12 +24,6 @@ def clamp(value, low, high) -> Column:
         F.least(F.greatest(value, low), high))
 
 
-def strict_max(a, b) -> Column:
-    """max(a, b) that is NULL when either side is NULL."""
-    a, b = col(a), col(b)
-    return F.when(a.isNull() | b.isNull(), F.lit(None).cast("double")).otherwise(F.greatest(a, b))
-
-
 def strict_min(a, b) -> Column:
     a, b = col(a), col(b)
     return F.when(a.isNull() | b.isNull(), F.lit(None).cast("double")).otherwise(F.least(a, b))
@@ -62,11 +49,6 @@ def is_blank(c) -> Column:
     return c.isNull() | c.rlike("^" + WHITESPACE_CLASS + "*$")
 
 
-def strip_ws(c) -> Column:
-    """Remove Unicode white space at both ends (Spark's ``trim`` only removes spaces)."""
-    return F.regexp_replace(col(c), "^" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+$", "")
-
-
 def unit_divisor(unit: str, gp: str = "gp", minutes: str = "minutes",
                  off_poss: str = "off_poss") -> Column:
     """Divisor of a per-unit rate: games; minutes / 36; offensive possessions / 75.

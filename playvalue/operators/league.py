@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playvalue.constants import (CONTRACT_LABELS, FLAG_COLUMNS, GROUP_LABEL, UNITS,
+from playvalue.constants import (CONTRACT_LABELS, FLAG_COLUMNS, UNITS,
                                  block_labels, pc_label)
 from playvalue.functions.exprs import is_blank, unit_divisor
 from playvalue.operators.model import GATES, rate, rating
@@ -73,7 +73,3 @@ def league_table_columns(values: DataFrame) -> DataFrame:
     selected = [cols[c].alias(c) for c in CONTRACT_LABELS]
     out = values.where(~is_blank("player_name")).select(*selected, "player_id")
     return out
-
-
-def group_label(group: str) -> str:
-    return GROUP_LABEL[group]

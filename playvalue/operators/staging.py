@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playvalue.constants import FEED_NAMES, PK, PLAY_STATS, PLAY_TYPES, SK, SLUGS
-from playvalue.sources.feeds import distinct_rows, earlier_pulls, latest_fetch, latest_pull
+from playvalue.sources.feeds import distinct_rows, earlier_pulls, latest_pull
 
 SOURCES = ["passing", "play_types", "pbp"]
 PASSING_VALUES = ["gp", "minutes", "ast", "ft_ast", "secondary_ast", "potential_ast",
@@ -158,10 +158,6 @@ def staged_pbp(entries: DataFrame) -> DataFrame:
         F.bool_or("carried_forward").alias("pbp_carried_forward"))
 
 
-def latest_ts_of(rows: DataFrame) -> DataFrame:
-    return latest_fetch(rows)
-
-
 def prefix_columns(df: DataFrame, prefix: str, keep: list[str] | None = None) -> DataFrame:
     """Namespace every column except ``keep`` by its source prefix."""
     keep = keep if keep is not None else PK

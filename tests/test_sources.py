@@ -1,8 +1,6 @@
 """Sources and sinks: season-scoped scans, reports, typing, stacking, wide export."""
 
-import os
 
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playvalue.functions.exprs import coerce_types
