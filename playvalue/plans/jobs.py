@@ -48,9 +48,10 @@ def build_player_aliases(spark: SparkSession, root: str, out_dir: str | None = N
     if sheets_folder:
         from playvalue.sources.name_sheets import read_name_sheets
         sheets = read_name_sheets(spark, sheets_folder)
+        full = identity.build_aliases(sheets)
     else:
         sheets = feeds.read_table(spark, root, "name_sheets")
-    full = identity.build_aliases(sheets)
+        full = _model(spark, root).aliases
     aliases = full.select("player_key", "display_name", "source", "source_name", "source_key")
     if out_dir:
         sinks.write_csv(identity.alias_collisions(sheets).withColumn(
