@@ -78,3 +78,18 @@ def test_season_summary_is_one_qualified_season(spark, sf001, table):
     adj = [r.total_pc_adj for r in sorted(rows, key=lambda r: r["rank"])]
     known = [v for v in adj if v is not None]
     assert known == sorted(known, reverse=True)
+
+
+def test_custom_table_filters_and_ranks(spark, sf001, table):
+    cols = ["Total PC/g (floor raising adj.)", "On-ball Plays/g"]
+    criteria = (views.L("On-ball Plays/g") >= 5) | (views.L("Transition PRF/g") > 3)
+    rows = jobs.custom_table(spark, sf001, columns=cols, criteria=criteria).collect()
+    t = table
+    space_bad = (t["Off-ball: Space PRF/g"].fillna(0) > 0) & (t["Off-ball: Space Plays/g"].fillna(0) == 0)
+    keep = ((t["Total Plays/g"] * t["Games"] >= 150) & ~space_bad
+            & ((t["On-ball Plays/g"] >= 5) | (t["Transition PRF/g"] > 3)))
+    assert len(rows) == int(keep.sum())
+    ordered = sorted(rows, key=lambda r: r["rank"])
+    assert [r["rank"] for r in ordered] == list(range(1, len(rows) + 1))
+    known = [r[cols[0]] for r in ordered if r[cols[0]] is not None]
+    assert known == sorted(known, reverse=True)
