@@ -93,3 +93,26 @@ def test_custom_table_filters_and_ranks(spark, sf001, table):
     assert [r["rank"] for r in ordered] == list(range(1, len(rows) + 1))
     known = [r[cols[0]] for r in ordered if r[cols[0]] is not None]
     assert known == sorted(known, reverse=True)
+
+
+def test_search_matches_every_word(spark, sf001, table):
+    text = "Regular  Jr"
+    got = sorted(tuple(r) for r in jobs.search_players(spark, sf001, text=text).collect())
+    words = [w.lower() for w in text.split()]
+    hay = (table["Player"].fillna("") + " " + table["Tm"].fillna("") + " " + table["Year"]
+           + " " + table["Season type"]).str.lower()
+    mask = hay.apply(lambda h: all(w in h for w in words))
+    want = sorted(zip(table[mask]["Player"], table[mask]["Year"], table[mask]["Season type"],
+                      table[mask]["Tm"]))
+    assert got == want and got
+
+
+def test_team_summary_rows_and_order(spark, sf001, table):
+    season = table[(table["Year"] == "2024-25") & (table["Season type"] == "Regular Season")]
+    team = sorted(season["Tm"].dropna().unique())[0]
+    rows = jobs.team_summary(spark, sf001, team=team, season="2024-25").collect()
+    keep = season[(season["Tm"] == team) & (season["Total Plays/g"] * season["Games"] >= 150)]
+    assert len(rows) == len(keep)
+    ordered = sorted(rows, key=lambda r: r["rank"])
+    prf = [r.total_prf_g for r in ordered if r.total_prf_g is not None]
+    assert prf == sorted(prf, reverse=True)
