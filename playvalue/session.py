@@ -46,19 +46,20 @@ def build_session(master: str | None = None, app_name: str = "playvalue",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a local one only when none is configured.
+    """Return the URI of the shared checkpoint folder of ``spark.checkpoint.dir``.
 
-    On a cluster the folder comes from ``spark.checkpoint.dir`` and must be shared storage;
-    a local temporary folder is only chosen for single-machine runs such as tests.
+    Without that setting a single-machine session gets a temporary folder; on a cluster, where
+    each machine would see a folder of its own, the call fails instead.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_CONF, None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="playvalue-ckpt-")
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(current)
-        current = sc.getCheckpointDir() or current
-    return current.removeprefix("file:")
+        folder = sc.getConf().get(CHECKPOINT_CONF, None)
+        if not folder:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError(f"set {CHECKPOINT_CONF} to storage that all executors share")
+            folder = tempfile.mkdtemp(prefix="playvalue-ckpt-")
+        sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
@@ -66,6 +67,11 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(ensure_checkpoint_dir(spark), "playvalue", *parts)
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path under the shared checkpoint folder that nothing else uses."""
+    return work_dir(spark, f"{name}-{uuid.uuid4().hex}")
+
+
 def cut_lineage(df, name: str = "stage"):
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
@@ -75,6 +81,6 @@ def cut_lineage(df, name: str = "stage"):
     plan twice, once to count and once to save.)
     """
     spark = df.sparkSession
-    path = work_dir(spark, "stages", f"{name}-{uuid.uuid4().hex}")
+    path = new_folder(spark, f"stages/{name}")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
