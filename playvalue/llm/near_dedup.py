@@ -131,7 +131,8 @@ def exact_ties(docs: DataFrame, groups: DataFrame, width: int, percent: int) ->
     own = F.pmod(F.xxhash64("doc_id", F.lit("block")), F.col("n")).cast("int")
     other = F.when(F.col("n") == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("n") - 1), lambda j: j != F.col("own")))
     placed = groups.join(blocks, "group").withColumn("own", own)
-    texts = placed.join(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id").withColumn("other", F.explode(other))
+    # Groups grow with the corpus, so they are never broadcast to the texts.
+    texts = placed.hint("merge").join(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id").withColumn("other", F.explode(other))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
