@@ -9,6 +9,7 @@ corpus is that base plus its offset. Readers map the files into memory.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -24,39 +25,56 @@ from tokenizers import Tokenizer
 
 from playvalue.llm.text import row_parts
 
-#: Words remembered by a task, and the longest that is.
-CACHE_WORDS, CACHE_CHARS = 400_000, 64
-#: ASCII separators at which Python splits words but tokenizers do not.
-SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: Pieces remembered by a task, and the longest that is.
+CACHE_PIECES, CACHE_CHARS = 800_000, 64
+LETTERS, DIGITS = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾"
+#: The split pattern of such tokenizers, for the characters that USUAL texts have.
+PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{DIGITS}]|[^\t-\r \xa0{LETTERS}{DIGITS}]+")
+#: What takes a text out of the short way: characters beyond Latin letters and punctuation, which
+#: may combine or change with their neighbours, and the start of a special token.
+UNUSUAL = re.compile("[^\t-\r -~\xa0-\u012f\u0131-\u024f\u2010-\u2027\u2030-\u205e]|<\\|")
 NO_ID = np.iinfo(np.int64).min
 
 
 class WordEncoder:
-    """Encodes with a tokenizer that drops white space, looking each word up only once.
+    """Encodes with a tokenizer that lower-cases text and drops white space.
 
-    Such a tokenizer gives a text the ids of its words, one after the other.
+    Such a tokenizer gives a text the ids of its pieces, one after the other, so each piece is
+    encoded only once. Texts with unusual characters are encoded whole.
     """
 
     def __init__(self, path: str, dtype: str):
-        self.tokenizer, self.dtype, self.known = Tokenizer.from_file(path), dtype, {}
+        self.tokenizer, self.dtype = Tokenizer.from_file(path), dtype
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-
-    def fresh(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes()
-                for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        self.pieces: dict[str, bytes] = {}
+
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+
+    def learn_pieces(self, pieces: list[str]) -> None:
+        """Encode many pieces in one go, as words of one text."""
+        for at in range(0, len(pieces), 1000):
+            part = pieces[at:at + 1000]
+            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            ends = np.searchsorted(found.word_ids, np.arange(len(part) + 1))
+            if found.word_ids and found.word_ids[-1] == len(part) - 1:
+                ids, size = np.array(found.ids, self.dtype).tobytes(), np.dtype(self.dtype).itemsize
+                self.pieces.update((p, ids[size * a:size * b]) for p, a, b in zip(part, ends[:-1].tolist(), ends[1:].tolist(), strict=True))
+            else:
+                self.pieces.update((p, self.whole(p)) for p in part)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > CACHE_WORDS:
-            self.known = {}
-        words = [None if any(s in t for s in SEPARATORS) else t.split() for t in texts]
-        new = list({w for ws in words if ws for w in ws}.difference(self.known))
-        met = dict(zip(new, self.fresh(new), strict=True))
-        self.known.update((w, ids) for w, ids in met.items() if len(w) <= CACHE_CHARS)
-        long = {w: ids for w, ids in met.items() if len(w) > CACHE_CHARS}
-        table = {**self.known, **long} if long else self.known
-        return [self.fresh([t])[0] if ws is None else b"".join([table[w] for w in ws])
-                for t, ws in zip(texts, words, strict=True)]
+        if len(self.pieces) > CACHE_PIECES:
+            self.pieces = {}
+        split = [None if UNUSUAL.search(t) else PIECES.findall(t.lower()) for t in texts]
+        new = set().union(*filter(None, split)).difference(self.pieces)
+        self.learn_pieces(sorted(new))
+        look_up = self.pieces.__getitem__
+        ids = [self.whole(t) if pieces is None else b"".join(map(look_up, pieces)) for t, pieces in zip(texts, split, strict=True)]
+        for piece in filter(lambda p: len(p) > CACHE_CHARS, new):
+            del self.pieces[piece]
+        return ids
 
 
 @lru_cache(maxsize=2)
@@ -89,26 +107,19 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
     dtype = "<u2" if max(highest, end_id) < 1 << 16 else "<u4"
     end = np.array([end_id], dtype).tobytes()
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(name, dtype)
-        for batch in batches:
-            for part in row_parts(batch):
-                ids = encoder.encode([t or "" for t in part.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([i + end for i in ids], pa.binary())],
-                                                 names=["doc_id", "ids"])
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
-        store, root = _storage(folder)
+        encoder, (store, root) = _encoder(name, dtype), _storage(folder)
         file, sizes, keys = f"{root}/part-{task.partitionId():06d}-{task.taskAttemptId()}", [0], []
         out = None
         for batch in batches:
             if batch.num_rows and out is None:
                 store.create_dir(root, recursive=True)
                 out = store.open_output_stream(f"{file}.ids")
-            for ids in batch.column(1):
-                out.write(ids.as_buffer())
-                sizes.append(len(ids.as_buffer()) // np.dtype(dtype).itemsize)
+            for part in row_parts(batch, 200):
+                for ids in encoder.encode([t or "" for t in part.column(1).to_pylist()]):
+                    out.write(ids + end)
+                    sizes.append(len(ids + end) // np.dtype(dtype).itemsize)
             keys.append(batch.column(0).fill_null(NO_ID).to_numpy())
         if out is not None:
             out.close()
@@ -119,8 +130,8 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
                 "part": [task.partitionId()], "file": [file.rpartition("/")[2]], "bits": [8 * np.dtype(dtype).itemsize],
                 "documents": [len(sizes) - 1], "tokens": [int(sum(sizes))]})
 
-    encoded = docs.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(encode, "doc_id long, ids binary")
-    files = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids").mapInArrow(
+    # Texts are shuffled, not ids: finding the ranges reads its input once more.
+    files = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(
         write, "part long, file string, bits long, documents long, tokens long")
     rows = sorted(files.collect())  # one row a file
     bases = accumulate([r.tokens for r in rows], initial=0)
