@@ -158,7 +158,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     rows = int(math.log(0.25) / math.log(percent / 100))
     docs = docs.where("doc_id is not null")
     sketched = cut_lineage(sketches(docs, width, rows), "sketches")
-    firsts = sketched.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
+    firsts = cut_lineage(sketched.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first")), "set_firsts")
     sets = cut_lineage(sketched.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "distinct_sets")
     groups = connected_components(likely_ties(sets, percent / 100 - SLACK)).select(F.col("node").alias("doc_id"), F.col("root").alias("group"))
     links = connected_components(exact_ties(docs, groups, width, percent))
