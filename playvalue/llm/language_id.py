@@ -79,7 +79,7 @@ def fit_network(windows: np.ndarray, labels: np.ndarray, languages: list[str]) -
     """Train by Adam on cross-entropy; the same rows give the same network."""
     rng = np.random.default_rng(7)
     many, mask = FILTERS * len(WIDTHS), reach()
-    draw = lambda *shape: (rng.normal(size=shape) * 0.2).astype(np.float32)  # noqa
+    draw = lambda *shape: (rng.normal(size=shape) * 0.2).astype(np.float32)
     model = LanguageModel(languages, draw(256, EMBEDDING), draw(*mask.shape) * mask, np.zeros(many, np.float32), draw(many + 1, len(languages)))
     names = ["embedding", "filters", "bias", "output"]
     moments = {n: (np.zeros_like(getattr(model, n)), np.zeros_like(getattr(model, n))) for n in names}

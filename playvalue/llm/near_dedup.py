@@ -86,7 +86,7 @@ def likely_ties(sets: DataFrame, least: float) -> DataFrame:
     bands = sets.select("doc_id", F.explode("bands").alias("band"))
     firsts = bands.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     ties = bands.join(firsts, "band").where("doc_id > first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("registers").alias(f"{name}_r"), F.col("n_shingles").alias(f"{name}_n"))  # noqa
+    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("registers").alias(f"{name}_r"), F.col("n_shingles").alias(f"{name}_n"))
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -26,7 +26,7 @@ BUCKETS = 1 << 13
 #: Trusted documents that the target distribution is counted from, at most.
 MOST_TRUSTED = 20_000
 #: Mean log ratio (natural) below which a document is rejected.
-MIN_SCORE = -0.1
+MIN_SCORE = -0.05
 
 
 def let(value: Column, then) -> Column:
@@ -45,11 +45,11 @@ def repeated_window_words(words: Column, width: int = WINDOW) -> Column:
         pairs = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
         def starts(ordered: Column) -> Column:
-            same = lambda i, j: F.get(ordered, j)["h"] == F.get(ordered, i)["h"]  # noqa
+            same = lambda i, j: F.get(ordered, j)["h"] == F.get(ordered, i)["h"]
             twice = F.filter(ordered, lambda x, i: F.coalesce(same(i, i - 1), F.lit(False)) | F.coalesce(same(i, i + 1), F.lit(False)))
             return F.array_sort(F.transform(twice, lambda x: x["i"]))
 
-        covered = lambda at: F.aggregate(  # noqa
+        covered = lambda at: F.aggregate(
             at, F.struct(F.lit(0).alias("n"), F.lit(-width).alias("last")),
             lambda acc, i: F.struct((acc["n"] + F.least(i - acc["last"], F.lit(width))).alias("n"), i.alias("last")))["n"]
         return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(let(let(pairs, starts), covered))
@@ -79,7 +79,7 @@ def base_counts(docs: DataFrame) -> DataFrame:
 def gram_buckets(text: Column) -> Column:
     """The hash buckets of the one- and two-grams of a text's tokens, in lower case."""
     tokens = F.transform(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN), F.lit(0)), lambda t: F.xxhash64(t))
-    bucket = lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int")  # noqa
+    bucket = lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int")
     return let(tokens, lambda t: F.concat(
         F.transform(t, bucket),
         F.transform(F.slice(t, 2, F.greatest(F.size(t) - 1, F.lit(0))), lambda h, i: bucket(F.xxhash64(F.get(t, i), h)))))
