@@ -1,49 +1,42 @@
-"""Comparison of computed per-game metrics with a golden export of the same table."""
+"""Comparison of computed per-game figures with hand-kept spreadsheets of earlier seasons."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playvalue.constants import CONTRACT_LABELS
+from playvalue.constants import SK
+from playvalue.functions.names import plain_key_lookup
 from playvalue.operators.views import L
 
-PER_GAME = [c for c in CONTRACT_LABELS if "/g" in c]
-
-
-def _keyed(df: DataFrame, prefix: str) -> DataFrame:
-    key = F.regexp_replace(F.lower(L("Player")), "[^a-z0-9]", "")
-    return df.select(key.alias("name_key"), L("Year").alias("Year"),
-                     L("Season type").alias("season_type"), L("Tm").alias("Tm"),
-                     L("Player").alias(f"{prefix}player"), L("Games").alias(f"{prefix}games"),
-                     *[L(c).cast("double").alias(f"{prefix}{i}") for i, c in enumerate(PER_GAME)])
-
-
-def compare(actual: DataFrame, golden: DataFrame, tolerance: float = 0.15, top: int = 15
-            ) -> DataFrame:
-    """Joins on (name key, season, season type, team). Players whose game counts differ
-    by more than 20% between the two tables are skipped as low coverage. Returns the
-    ``top`` largest gaps, each carrying the run's matched/tested/skipped/failed counts."""
-    a = _keyed(actual, "a_")
-    g = _keyed(golden, "g_")
-    j = a.join(g, on=["name_key", "Year", "season_type", "Tm"])
-    coverage = F.least("a_games", "g_games") / F.greatest("a_games", "g_games")
-    j = j.withColumn("_skip", F.coalesce(coverage < 0.8, F.lit(True)))
-    long = j.select("a_player", "Year", "season_type", "Tm", "_skip", F.inline(F.array(*[
-        F.struct(F.lit(c).alias("metric"), F.col(f"a_{i}").alias("actual"),
-                 F.col(f"g_{i}").alias("golden")) for i, c in enumerate(PER_GAME)])))
-    long = long.where(~F.col("_skip") & F.col("actual").isNotNull() & F.col("golden").isNotNull())
-    long = long.withColumn("gap", F.abs(F.col("actual") - F.col("golden")))
-    summary = j.agg(F.count(F.lit(1)).alias("n_matched"),
-                    F.count_if(~F.col("_skip")).alias("n_tested"),
-                    F.count_if(F.col("_skip")).alias("n_skipped"))
-    failed = long.agg(F.count_if(F.col("gap") > tolerance).alias("n_over_tolerance"),
-                      F.coalesce(F.max("gap"), F.lit(0.0)).alias("max_gap"))
-    worst = long.orderBy(F.desc("gap"), "a_player", "Year", "metric").limit(top)
-    stats = summary.withColumn("_one", F.lit(1)).join(
-        failed.withColumn("_one", F.lit(1)), on="_one")
-    out = stats.join(worst.withColumn("_one", F.lit(1)), on="_one", how="left").drop("_one")
-    return out.select(F.col("a_player").alias("Player"), "Year", "season_type", "Tm", "metric",
-                      "actual", "golden", "gap", F.col("n_matched").cast("bigint"),
-                      F.col("n_tested").cast("bigint"), F.col("n_skipped").cast("bigint"),
-                      F.col("n_over_tolerance").cast("bigint"), "max_gap")
+ROLES = {"partner": "Off-ball: Partner", "space": "Off-ball: Space", "crash": "Off-ball: Crash"}
+#: Play-type games over games played below which a player's figures are incomplete.
+MIN_COVERAGE = 0.8
+
+
+def compare(lt: DataFrame, covered: DataFrame, golden: DataFrame, tolerance: float, top: int) -> DataFrame:
+    """The ``top`` largest gaps between the league table and ``golden``, one row per figure.
+
+    Players are matched by season and name key; of players who share a name, the one whose games
+    come nearest to the spreadsheet's. ``covered`` (player and season with ``play_type_games``) tells
+    whose play types are incomplete: they are skipped. Every row carries the run's counts.
+    """
+    computed = lt.select("player_id", L("Player").alias("player"), L("Year").alias("season"), L("Season type").alias("season_type"),
+                         L("Games").alias("games"), *[L(f"{label} {kind}/g").alias(f"a_{role}_{kind.lower()}_g")
+                                                      for role, label in ROLES.items() for kind in ("Plays", "PC")])
+    computed = computed.join(covered, on=["player_id", *SK], how="left").join(
+        plain_key_lookup(computed, "player").withColumnRenamed("raw_name", "player"), "player")
+    sheets = golden.withColumnRenamed("games", "golden_games").join(
+        plain_key_lookup(golden, "player").withColumnRenamed("raw_name", "player"), "player").drop("player").where("name_key != ''")
+    figures = [f"{role}_{kind}_g" for role in ROLES for kind in ("plays", "pc")]
+    pairs = sheets.join(computed, on=["name_key", *SK]).groupBy("golden_id").agg(F.min_by(
+        F.struct("player", *SK, "games", "play_type_games", *figures, *[f"a_{f}" for f in figures]),
+        F.struct(F.abs(F.col("games") - F.col("golden_games")), "player_id")).alias("m")).select("golden_id", "m.*")
+    complete = F.coalesce(F.col("play_type_games") >= MIN_COVERAGE * F.col("games"), F.lit(False))
+    gaps = pairs.where(complete).select("golden_id", "player", *SK, F.inline(F.array(*[
+        F.struct(F.lit(f).alias("metric"), F.col(f"a_{f}").alias("actual"), F.col(f).alias("golden")) for f in figures]))).where(
+        "actual is not null and golden is not null").withColumn("gap", F.abs(F.col("actual") - F.col("golden")))
+    counts = {"n_matched": pairs.agg(F.count("*")), "n_tested": pairs.agg(F.count_if(complete)),
+              "n_skipped": pairs.agg(F.count_if(~complete)), "n_over_tolerance": gaps.agg(F.count_if(F.col("gap") > tolerance))}
+    worst = gaps.orderBy(F.desc("gap"), "golden_id", "metric").limit(top)
+    return worst.withColumns({name: count.scalar() for name, count in counts.items()})

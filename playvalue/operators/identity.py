@@ -130,11 +130,10 @@ def resolve_pbp_ids(entries: DataFrame, roster: DataFrame, aliases: DataFrame) -
                   .where(F.col("name_key") != "")
                   .groupBy("season", "season_type", F.col("name_key").alias("roster_key"))
                   .agg(F.max("player_id").alias("_rid")))
-    out = ent.join(name_keys, on="name", how="left").join(pbp_alias, on="name_key", how="left")
-    out = out.withColumn("roster_key", F.when(F.col("_eid").isNull(), F.coalesce(
-        "player_key", "name_key")))
+    # Most entries have an id; only the others are joined, so no null key gathers rows.
+    known = ent.where(F.col("_eid").isNotNull()).withColumn("player_id", F.col("_eid")).withColumn("via", F.lit("entity_id"))
+    out = ent.where(F.col("_eid").isNull()).join(name_keys, on="name", how="left").join(pbp_alias, on="name_key", how="left")
+    out = out.withColumn("roster_key", F.coalesce("player_key", "name_key"))
     out = out.join(roster_ids, on=["season", "season_type", "roster_key"], how="left")
-    out = out.withColumn("player_id", F.coalesce("_eid", "_rid")).withColumn(
-        "via", F.when(F.col("_eid").isNotNull(), F.lit("entity_id"))
-        .when(F.col("_rid").isNotNull(), F.lit("name")))
-    return out.drop("_eid", "_rid", "name_key", "player_key", "roster_key")
+    out = out.withColumn("player_id", F.col("_rid")).withColumn("via", F.when(F.col("_rid").isNotNull(), F.lit("name")))
+    return known.select(*entries.columns, "player_id", "via").union(out.select(*entries.columns, "player_id", "via"))

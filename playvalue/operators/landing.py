@@ -8,22 +8,22 @@ from pyspark.sql import functions as F
 from playvalue.constants import FEED_POLICY, PULL, SK
 
 
-def with_pull_policy(rows: DataFrame, min_rows: int) -> DataFrame:
-    """Distinct rows of every pull with ``policy_ok``: the pull has at least ``min_rows``
-    distinct rows. Pull sizes are one row per pull, so they are broadcast back."""
+def with_pull_policy(rows: DataFrame, min_rows: int, required_ok: bool = True) -> DataFrame:
+    """Distinct rows of every pull with ``policy_ok``: the required columns exist and the pull
+    has at least ``min_rows`` distinct rows. Pull sizes are one row per pull, so they are broadcast back."""
     distinct = rows.dropDuplicates()
     sizes = distinct.groupBy(*PULL).agg(F.count(F.lit(1)).alias("_n"))
     return (distinct.join(F.broadcast(sizes), on=PULL)
-            .withColumn("policy_ok", F.col("_n") >= min_rows).drop("_n"))
+            .withColumn("policy_ok", (F.col("_n") >= min_rows) & F.lit(required_ok)).drop("_n"))
 
 
 def pull_policy(feed: str, rows: DataFrame, required_ok, seasons: DataFrame,
-                min_rows: int | None = None) -> DataFrame:
+                min_rows: int | None = None, count=None) -> DataFrame:
     """One row per pull of a feed, plus a failing row for each expected season with no
-    pull. ``rows`` are the feed's countable rows (distinct rows; play-by-play entries)."""
+    pull. ``rows`` are the feed's countable rows (distinct rows), or rows that ``count`` sums up, such as pages with a number of entries."""
     min_rows = FEED_POLICY[feed][1] if min_rows is None else min_rows
     req = required_ok if not isinstance(required_ok, bool) else None
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    aggs = [(F.count(F.lit(1)) if count is None else count).alias("n_rows")]
     if req is not None:
         aggs.append(F.bool_or(req).alias("required_ok"))
     pulls = rows.groupBy(*PULL).agg(*aggs)

@@ -133,13 +133,16 @@ def carry_forward(source: str, all_rows: DataFrame, latest_ts: DataFrame,
         F.col("last_seen").alias("carried_from"))
 
 
-def staged_rows(rows: DataFrame, carried: DataFrame) -> DataFrame:
+def staged_rows(rows: DataFrame, carried: DataFrame, latest_ts: DataFrame) -> DataFrame:
     """Rows a stage snapshot holds for one source: the latest pull, plus each carried
-    player's rows from the pull it is carried from (flagged ``carried_forward``)."""
-    latest = latest_pull(rows).withColumn("carried_forward", F.lit(False))
+    player's rows from the pull it is carried from (flagged ``carried_forward``).
+
+    ``latest_ts`` names the source's latest pull of each season, which ``rows`` may lack."""
+    timed = rows.join(F.broadcast(latest_ts), on=SK)
+    latest = timed.where("fetched_at = latest_fetched_at").withColumn("carried_forward", F.lit(False))
     keys = carried.where("carried").select(*PK, F.col("carried_from").alias("fetched_at"))
-    older = earlier_pulls(rows).join(keys, on=[*PK, "fetched_at"], how="left_semi")
-    return latest.unionByName(older.withColumn("carried_forward", F.lit(True)))
+    older = timed.where("fetched_at < latest_fetched_at").join(keys, on=[*PK, "fetched_at"], how="left_semi")
+    return latest.unionByName(older.withColumn("carried_forward", F.lit(True))).drop("latest_fetched_at")
 
 
 def staged_passing(passing_rows: DataFrame) -> DataFrame:

@@ -382,17 +382,28 @@ def search_rows(lt: DataFrame, text: str) -> DataFrame:
 
 
 def legacy_view(lt: DataFrame) -> DataFrame:
-    """The legacy player-season table older pages read: name + season, games, total
-    plays, and per-game PRF, plays, baseline (PRF - PC), PC and rating by role."""
-    cols = [F.concat_ws(" ", L("Player"), L("Year")).alias("Player Year"),
-            L("Player").alias("Player"), L("Year").alias("Year"),
-            L("Season type").alias("Season type"), L("Tm").alias("Tm"),
-            L("Games").alias("Games"),
-            (L("Total Plays/g") * L("Games")).alias("Total plays")]
+    """The 35-column player-season table older pages read: name, season, games, total plays,
+    and per role PRF, its baseline (PRF - PC), plays, rating and PC per game."""
+    cols = [L("Player"), L("Year"), F.concat_ws(" ", L("Player"), L("Year")).alias("Player Year"),
+            L("Games"), (L("Total Plays/g") * L("Games")).alias("Total plays")]
     for g in CATEGORY_GROUPS:
         pc = L(pc_g_label(g))
-        cols += [L(f"{g} PRF/g").alias(f"{g} PRF/g"), L(f"{g} Plays/g").alias(f"{g} Plays/g"),
-                 (L(f"{g} PRF/g") - pc).alias(f"{g} Baseline/g"),
-                 pc.alias(f"{g} PC/g"), L(f"{g} rORTG").alias(f"{g} rORTG")]
-    cols.append(L("Possessions").alias("Possessions"))
+        baseline = "On-ball PRF baseline" if g == "On-ball" else f"{g} PRF/g baseline"
+        cols += [L(f"{g} PRF/g"), (L(f"{g} PRF/g") - pc).alias(baseline), L(f"{g} Plays/g"),
+                 L(f"{g} rORTG"), pc.alias(f"{g} PC/g")]
     return lt.select(*cols)
+
+
+def team_season_totals(lt: DataFrame) -> DataFrame:
+    """Sums over each team's player rows, one row per role: per-game figures times games.
+
+    A traded player counts for the team in ``Tm``; players without one form a team of their own.
+    """
+    roles = F.explode(F.array(*[F.struct(
+        F.lit(g).alias("role_group"), L(f"{g} Plays/g").alias("plays"), L(f"{g} PRF/g").alias("prf"), L(pc_g_label(g)).alias("pc"))
+        for g in CATEGORY_GROUPS]))
+    rows = lt.select(L("Year").alias("season"), L("Season type").alias("season_type"), L("Tm").alias("Tm"), L("Games").alias("games"), roles.alias("r"))
+    total = lambda name: F.coalesce(F.sum(F.col(f"r.{name}") * F.col("games")), F.lit(0.0)).alias(name)
+    sums = rows.groupBy("season", "season_type", "Tm", "r.role_group").agg(
+        F.count("r.plays").alias("n_players"), total("prf"), total("plays"), total("pc"))
+    return sums.withColumn("rortg", F.when(F.col("plays") > 0, 100 * F.col("pc") / F.col("plays")))

@@ -133,11 +133,17 @@ def _land(rows: DataFrame, out_dir: str | None, report_dir: str | None) -> None:
         sinks.write_json(failing, report_dir)
 
 
+def _with_policy(spark: SparkSession, root: str, feed: str, table: str) -> DataFrame:
+    columns, min_rows = landing.FEED_POLICY[feed]
+    return landing.with_pull_policy(feeds.read_table(spark, root, table), min_rows,
+                                    feeds.file_columns(spark, root, table).issuperset(columns))
+
+
 def land_box_scores(spark: SparkSession, root: str, out_dir: str | None = None,
                     report_dir: str | None = None) -> DataFrame:
     """Every box-score pull, typed, with the per-pull policy flag; with ``out_dir`` the
     passing pulls are written partitioned by season and season type."""
-    rows = landing.with_pull_policy(feeds.read_table(spark, root, "box_scores"), 150)
+    rows = _with_policy(spark, root, "box", "box_scores")
     _land(rows, out_dir, report_dir)
     return rows.select(*PULL, "player_id", "player_name", "team_abbreviation", "gp",
                        "minutes", "policy_ok")
@@ -146,7 +152,7 @@ def land_box_scores(spark: SparkSession, root: str, out_dir: str | None = None,
 def land_passing_totals(spark: SparkSession, root: str, out_dir: str | None = None,
                         report_dir: str | None = None) -> DataFrame:
     """Every passing-tracking pull with the per-pull policy flag (150 distinct rows)."""
-    rows = landing.with_pull_policy(feeds.read_table(spark, root, "passing_totals"), 150)
+    rows = _with_policy(spark, root, "passing", "passing_totals")
     _land(rows, out_dir, report_dir)
     return rows.select(*PULL, "player_id", "ast", "ast_adj", "secondary_ast", "potential_ast",
                        "ast_pts_created", "policy_ok")
@@ -156,20 +162,17 @@ def land_play_types(spark: SparkSession, root: str, out_dir: str | None = None,
                     report_dir: str | None = None) -> DataFrame:
     """Every play-type pull (all labels, the eleven play types stacked) with the per-pull
     policy flag (500 distinct rows)."""
-    rows = landing.with_pull_policy(feeds.read_table(spark, root, "playtype_rows"), 500)
+    rows = _with_policy(spark, root, "play_types", "playtype_rows")
     _land(rows, out_dir, report_dir)
     return rows.select(*PULL, "player_id", "team_abbreviation", "play_type", "gp", "poss",
                        "pts", "fgm", "fga", "tov_poss_pct", "score_poss_pct", "percentile",
                        "policy_ok")
 
 
-def _pbp_pull_policy(pages: DataFrame, entries: DataFrame) -> DataFrame:
-    per_pull = pages.groupBy(*PULL).agg(
-        F.count_if(F.col("quarantine_reason").isNotNull()).alias("n_quarantined"))
-    sizes = entries.groupBy(*PULL).agg(F.count(F.lit(1)).alias("n_entries"))
-    return per_pull.join(sizes, on=PULL, how="left").select(
-        *PULL, ((F.col("n_quarantined") == 0)
-                & (F.coalesce("n_entries", F.lit(0)) >= 150)).alias("policy_ok"))
+def _pbp_pull_policy(pages: DataFrame) -> DataFrame:
+    return pages.groupBy(*PULL).agg(
+        ((F.count_if(F.col("quarantine_reason").isNotNull()) == 0)
+         & (F.sum(F.size("entries")) >= 150)).alias("policy_ok"))
 
 
 def land_pbp_totals(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -178,7 +181,7 @@ def land_pbp_totals(spark: SparkSession, root: str, out_dir: str | None = None,
     quarantine (written to ``quarantine_dir`` with their reason)."""
     pages = pbp.parse_pages(feeds.read_table(spark, root, "pbp_payloads"))
     entries = pbp.flatten_entries(pages)
-    out = entries.join(F.broadcast(_pbp_pull_policy(pages, entries)), on=PULL)
+    out = entries.join(F.broadcast(_pbp_pull_policy(pages)), on=PULL)
     if out_dir:
         sinks.write_pulls(out, out_dir)
     if quarantine_dir:
@@ -312,8 +315,10 @@ def staging_validation(m: SeasonModel, min_rows: int = 200, max_rows: int = 900,
         for name, checked, failed, ok in checks])))
 
 
-def _pbp_has_keys() -> F.Column:
-    return F.col("payload").contains('"EntityId"') & F.col("payload").contains('"Name"')
+def _has_player_keys() -> F.Column:
+    """Whether one entry of the page has both an id and a name key (their values may be null)."""
+    entries = F.from_json("payload", "struct<multi_row_table_data: array<map<string, string>>>")["multi_row_table_data"]
+    return F.exists(entries, lambda e: F.map_contains_key(e, "EntityId") & F.map_contains_key(e, "Name"))
 
 
 def check_feed_policy(spark: SparkSession, root: str) -> DataFrame:
@@ -324,12 +329,12 @@ def check_feed_policy(spark: SparkSession, root: str) -> DataFrame:
     for feed, table in [("box", "box_scores"), ("passing", "passing_totals"),
                         ("play_types", "playtype_rows")]:
         df = feeds.read_table(spark, root, table)
-        required = all(c in df.columns for c in landing.FEED_POLICY[feed][0])
+        required = feeds.file_columns(spark, root, table).issuperset(landing.FEED_POLICY[feed][0])
         parts.append(landing.pull_policy(feed, df.dropDuplicates(), required, seasons))
     pages = pbp.parse_pages(feeds.read_table(spark, root, "pbp_payloads"))
-    good = pages.where(F.col("quarantine_reason").isNull())
-    entries = good.select(*PULL, _pbp_has_keys().alias("_keys"), F.explode("entries").alias("e"))
-    parts.append(landing.pull_policy("pbp", entries, F.col("_keys"), seasons))
+    sized = pages.select(*PULL, F.coalesce(F.size("entries"), F.lit(0)).alias("size"),
+                         F.coalesce(_has_player_keys(), F.lit(False)).alias("_keys"))
+    parts.append(landing.pull_policy("pbp", sized, F.col("_keys"), seasons, count=F.sum(F.greatest("size", F.lit(0)))))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -398,7 +403,9 @@ def build_stage_season(spark: SparkSession, root: str, out_dir: str | None = Non
     n_types = m.play_types_staged.groupBy(*PK).agg(
         F.count(F.lit(1)).alias("n_play_types"),
         F.sum("poss").alias("play_type_poss"))
-    out = (m.base.join(n_types, on=PK, how="left")
+    carried = m.carried["play_types"].where("carried").select(
+        *PK, F.lit(True).alias("play_types_carried_forward"))
+    out = (m.base.join(n_types, on=PK, how="left").join(carried, on=PK, how="left")
            .join(F.broadcast(m.league_averages.select(*SK, "h", "k")), on=SK, how="left")
            .join(F.broadcast(season_ok), on=SK, how="left"))
     out = out.select(
@@ -408,6 +415,7 @@ def build_stage_season(spark: SparkSession, root: str, out_dir: str | None = Non
         "bad_pass_oob_turnovers",
         F.coalesce("passing_carried_forward", F.lit(False)).alias("passing_carried_forward"),
         F.coalesce("pbp_carried_forward", F.lit(False)).alias("pbp_carried_forward"),
+        F.coalesce("play_types_carried_forward", F.lit(False)).alias("play_types_carried_forward"),
         F.coalesce("n_play_types", F.lit(0)).cast("bigint").alias("n_play_types"),
         "play_type_poss", "h", "k", F.coalesce("season_ok", F.lit(False)).alias("season_ok"))
     if out_dir:
@@ -766,21 +774,16 @@ def check_ranges(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_ranges(_lt(spark, root), _model(spark, root).league)
 
 
-def compare_to_golden(spark: SparkSession, root: str, golden: DataFrame | None = None,
-                      tolerance: float = 0.15, top: int = 15) -> DataFrame:
-    """Per-game metrics against a golden export, matched by player name.
+def compare_to_golden(spark: SparkSession, root: str, tolerance: float = 0.5, top: int = 15) -> DataFrame:
+    """Off-ball plays and points created per game against hand-kept spreadsheets of earlier
+    seasons, matched by player name; the ``top`` largest gaps with the run's counts."""
+    covered = _model(spark, root).play_types_staged.groupBy(*PK).agg(F.max("gp").alias("play_type_games"))
+    return quality_golden.compare(_lt(spark, root), covered, feeds.read_table(spark, root, "golden_exports"), tolerance, top)
 
-    Without ``golden``, the published league table is exported to CSV and read back as
-    the golden copy, so the job checks the export round trip end to end.
-    """
-    lt = _lt(spark, root)
-    if golden is None:
-        from playvalue.session import work_dir
-        import uuid
-        path = sinks.export_season_csv(lt, work_dir(spark, "exports",
-                                                    f"golden-{uuid.uuid4().hex}"))
-        golden = sinks.read_season_csv(spark, path)
-    return quality_golden.compare(lt, golden, tolerance, top)
+
+def team_season_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's points responsible for, plays and points created by role and season."""
+    return views.team_season_totals(_lt(spark, root))
 
 
 def end_to_end_audit(spark: SparkSession, root: str, fail: bool = False) -> DataFrame:

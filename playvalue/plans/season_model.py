@@ -64,11 +64,11 @@ class SeasonModel:
 
     @cached_property
     def passing(self) -> DataFrame:
-        return feeds.distinct_rows(self.table("passing_totals"))
+        return self.table("passing_totals")
 
     @cached_property
     def play_type_rows(self) -> DataFrame:
-        return feeds.distinct_rows(self.table("playtype_rows"))
+        return self.table("playtype_rows")
 
     @cached_property
     def payloads(self) -> DataFrame:
@@ -102,7 +102,7 @@ class SeasonModel:
 
     @cached_property
     def passing_latest(self) -> DataFrame:
-        return feeds.latest_pull(self.passing)
+        return feeds.distinct_rows(feeds.latest_pull(self.passing))
 
     @cached_property
     def play_types_known(self) -> DataFrame:
@@ -110,7 +110,8 @@ class SeasonModel:
 
     @cached_property
     def play_types_latest(self) -> DataFrame:
-        return feeds.latest_pull(self.play_types_known)
+        """Known labels of each season's latest pull, which may be none of its rows."""
+        return feeds.distinct_rows(staging.known_play_types(feeds.latest_pull(self.play_type_rows)))
 
     @cached_property
     def play_types_latest_consolidated(self) -> DataFrame:
@@ -166,12 +167,13 @@ class SeasonModel:
 
     @cached_property
     def passing_staged(self) -> DataFrame:
-        rows = staging.staged_rows(self.passing, self.carried["passing"])
+        rows = staging.staged_rows(self.passing, self.carried["passing"], feeds.latest_fetch(self.passing))
         return staging.staged_passing(rows)
 
     @cached_property
     def play_types_staged_rows(self) -> DataFrame:
-        return staging.staged_rows(self.play_types_known, self.carried["play_types"])
+        return feeds.distinct_rows(staging.staged_rows(
+            self.play_types_known, self.carried["play_types"], feeds.latest_fetch(self.play_type_rows)))
 
     @cached_property
     def play_types_staged(self) -> DataFrame:
@@ -180,7 +182,7 @@ class SeasonModel:
     @cached_property
     def pbp_staged(self) -> DataFrame:
         rows = staging.staged_rows(self.pbp_resolved.where(F.col("player_id").isNotNull()),
-                                   self.carried["pbp"])
+                                   self.carried["pbp"], self.pbp_latest_ts)
         return staging.staged_pbp(rows)
 
     # ----- season parameters -------------------------------------------------------------

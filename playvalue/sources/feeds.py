@@ -48,6 +48,10 @@ SCHEMAS = {
     "name_sheets": (
         "file_name STRING, row_no BIGINT, bbi_name STRING, pbp_name STRING, "
         "synergy_name STRING, nba_name STRING"),
+    "golden_exports": (
+        "golden_id BIGINT, season STRING, season_type STRING, player STRING, games BIGINT, "
+        "partner_plays_g DOUBLE, partner_pc_g DOUBLE, space_plays_g DOUBLE, space_pc_g DOUBLE, "
+        "crash_plays_g DOUBLE, crash_pc_g DOUBLE"),
 }
 
 FEED_TABLES = ["box_scores", "passing_totals", "playtype_rows", "pbp_payloads",
@@ -67,6 +71,11 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(schema_of(table)).parquet(table_path(root, table))
 
 
+def file_columns(spark: SparkSession, root: str, table: str) -> set[str]:
+    """The columns that a landed table's files have, whatever the expected schema says."""
+    return set(spark.read.parquet(table_path(root, table)).columns)
+
+
 def latest_fetch(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Greatest fetched_at per season key: one row per (season, season_type[, ...])."""
     keys = keys or SK

@@ -1,8 +1,8 @@
 """Play-by-play payloads: landed JSON pages flattened into one row per player entry.
 
 Each page holds a JSON object whose ``multi_row_table_data`` array lists players. Parsing
-uses a fixed schema with ``from_json``; a page that does not parse, or whose array is
-missing or empty, yields no entries and is quarantined with a reason instead.
+uses a fixed schema with ``from_json``. Only the entries decide: a page whose array cannot be
+read, is missing or is empty is quarantined with a reason; a page of any length is kept.
 """
 
 from __future__ import annotations
@@ -35,8 +35,7 @@ def parse_pages(payloads: DataFrame) -> DataFrame:
     """Adds ``entries`` (the parsed array) and ``quarantine_reason`` (NULL when usable)."""
     parsed = payloads.withColumn("_doc", F.from_json("payload", PAYLOAD_SCHEMA)).withColumn(
         "entries", F.col("_doc.multi_row_table_data"))
-    reason = (F.when(F.try_parse_json("payload").isNull(), F.lit("unparseable JSON"))
-              .when(F.col("entries").isNull(), F.lit("no multi_row_table_data array"))
+    reason = (F.when(F.col("entries").isNull(), F.lit("no readable multi_row_table_data array"))
               .when(F.size("entries") == 0, F.lit("empty multi_row_table_data array")))
     return parsed.withColumn("quarantine_reason", reason).drop("_doc")
 
