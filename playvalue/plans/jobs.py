@@ -394,10 +394,17 @@ def dataset_manifest(spark: SparkSession, root: str, prior: DataFrame | None = N
 
 def build_stage_season(spark: SparkSession, root: str, out_dir: str | None = None
                        ) -> DataFrame:
+    """The staging snapshot of every season; with ``out_dir`` the valid ones are written."""
+    out = stage_snapshot(_model(spark, root))
+    if out_dir:
+        sinks.write_snapshot(out.where("season_ok"), out_dir)
+    return out
+
+
+def stage_snapshot(m: SeasonModel) -> DataFrame:
     """The validated staging snapshot: one row per stage player with box, passing and
     play-by-play values, carry-forward flags, play types used and the season's league
-    parameters. Seasons failing validation are marked and, with ``out_dir``, not written."""
-    m = _model(spark, root)
+    parameters. Seasons failing validation are marked."""
     checks = staging_validation(m)
     season_ok = checks.groupBy(*SK).agg(F.bool_and("ok").alias("season_ok"))
     n_types = m.play_types_staged.groupBy(*PK).agg(
@@ -408,7 +415,7 @@ def build_stage_season(spark: SparkSession, root: str, out_dir: str | None = Non
     out = (m.base.join(n_types, on=PK, how="left").join(carried, on=PK, how="left")
            .join(F.broadcast(m.league_averages.select(*SK, "h", "k")), on=SK, how="left")
            .join(F.broadcast(season_ok), on=SK, how="left"))
-    out = out.select(
+    return out.select(
         *PK, "player_name", "team_abbreviation", "gp", "minutes", "in_box", "in_passing",
         "in_play_types", "in_pbp", "ast", "ast_adj", "secondary_ast", "potential_ast",
         "ast_pts_created", "turnovers", "off_poss", "bad_pass_turnovers",
@@ -418,9 +425,6 @@ def build_stage_season(spark: SparkSession, root: str, out_dir: str | None = Non
         F.coalesce("play_types_carried_forward", F.lit(False)).alias("play_types_carried_forward"),
         F.coalesce("n_play_types", F.lit(0)).cast("bigint").alias("n_play_types"),
         "play_type_poss", "h", "k", F.coalesce("season_ok", F.lit(False)).alias("season_ok"))
-    if out_dir:
-        sinks.write_snapshot(out.where("season_ok"), out_dir)
-    return out
 
 
 def stage_wide_export(spark: SparkSession, root: str, out_dir: str | None = None

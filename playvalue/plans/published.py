@@ -31,9 +31,8 @@ def inputs_fingerprint(spark: SparkSession, root: str) -> str:
     for table in sorted(SCHEMAS):
         fs, p = _fs(spark, table_path(root, table))
         digest.update(table.encode())
-        if fs.exists(p):
-            summary = fs.getContentSummary(p)
-            status = fs.getFileStatus(p)
+        for status in fs.globStatus(p) or []:
+            summary = fs.getContentSummary(status.getPath())
             digest.update(f"{status.getPath().toString()}|{summary.getLength()}|"
                           f"{summary.getFileCount()}|{status.getModificationTime()}".encode())
     return digest.hexdigest()[:16]

@@ -63,7 +63,9 @@ def schema_of(table: str) -> StructType:
 
 
 def table_path(root: str, table: str) -> str:
-    return os.path.join(root, f"{table}.parquet")
+    """A pattern for the table's files: ``box_scores.parquet``, a file or a folder of part files,
+    and any landed later beside it, such as ``box_scores_2.parquet``."""
+    return os.path.join(root, f"{table}*.parquet")
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:

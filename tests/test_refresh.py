@@ -1,26 +1,74 @@
-"""The streaming refresh equals a batch validation and survives a rerun."""
+"""The streaming refresh over a landing folder that grows, with players made up for the test."""
 
+import datetime as dt
+import json
+
+import pytest
 from pyspark.sql import functions as F
 
-from playvalue.operators import snapshots
-from playvalue.plans.season_model import SeasonModel
 from playvalue.sources import feeds
 from playvalue.streaming import refresh
 
+PLAYERS = range(1, 231)
+
+
+def land(spark, root, day, season="2020-21", feed_names=refresh.PLAYER_FEEDS, suffix="", parts=2, players=PLAYERS):
+    """One pull of some feeds, each as a folder of part files."""
+    pull = {"season": season, "season_type": "Regular Season", "fetched_at": dt.datetime(2021, 4, day), "team_id": 1, "team_abbreviation": "AAA"}
+    stats = {"gp": 10, "minutes": 300.0, "pts": 90, "fgm": 30, "fga": 80, "ast": 20, "poss": 50, "potential_ast": 40}
+    entries = [{"EntityId": str(p), "Name": f"Player {p}", "GamesPlayed": 10, "OffPoss": 700, "Turnovers": 9} for p in players]
+    rows = {name: [pull | stats | {"player_id": p, "player_name": f"Player {p}", "play_type": "Cut", "split": "shot_type", "category": "Other"} for p in players]
+            for name in feed_names}
+    if "pbp_payloads" in rows:
+        rows["pbp_payloads"] = [pull | {"payload_id": day, "page_no": 1, "payload": json.dumps({"multi_row_table_data": entries})}]
+    for name, values in rows.items():
+        schema = feeds.schema_of(name)
+        table = spark.createDataFrame([tuple(v.get(c) for c in schema.names) for v in values], schema)
+        table.repartition(parts).write.parquet(f"{root}/{name}{suffix}.parquet")
+
+
+@pytest.fixture
+def landing(spark, tmp_path):
+    root = str(tmp_path / "landed")
+    land(spark, root, 1)
+    for name in ("league_pages", "name_sheets"):
+        spark.createDataFrame([], feeds.schema_of(name)).write.parquet(f"{root}/{name}.parquet")
+    return root, str(tmp_path / "state")
+
+
+def summary(spark, landing):
+    return {r.season: (r.n_snapshots, r.n_rejected, r.published_at and r.published_at.day) for r in refresh.daily_refresh_stream(spark, *landing).collect()}
+
+
+def test_new_pulls_late_rows_and_a_crash(spark, landing, monkeypatch):
+    root, state = landing
+    assert summary(spark, landing) == {"2020-21": (1, 0, 1)}
+    assert refresh.read_published(spark, state, "league_table").count() == len(PLAYERS)
+
+    # A second season lands without play-by-play: rejected until that feed comes.
+    others = [n for n in refresh.PLAYER_FEEDS if n != "pbp_payloads"]
+    land(spark, root, 2, "2019-20", others, "_2")
+    assert summary(spark, landing) == {"2020-21": (1, 0, 1), "2019-20": (1, 1, None)}
+    land(spark, root, 2, "2019-20", ["pbp_payloads"], "_3", parts=1)
+
+    # The run stops after it has written the tables and before it records them.
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "record_progress", stop)
+        with pytest.raises(Exception, match="stopped"):
+            refresh.run_refresh(spark, root, state)
+    assert summary(spark, landing) == {"2020-21": (1, 0, 1), "2019-20": (1, 0, 2)}
+    for table in ("league_table", "staging"):
+        assert refresh.read_published(spark, state, table).count() == 2 * len(PLAYERS)
+
 
-def test_stream_equals_batch_and_is_idempotent(spark, sf0001, tmp_path):
+def test_the_stream_equals_a_batch_run(spark, sf0001, tmp_path):
     state = str(tmp_path / "state")
     first = {tuple(r) for r in refresh.daily_refresh_stream(spark, sf0001, state).collect()}
-    again = {tuple(r) for r in refresh.daily_refresh_stream(spark, sf0001, state).collect()}
-    assert first == again
-    m = SeasonModel(spark, sf0001)
-    pick = ["season", "season_type", "player_id", "fetched_at"]
-    checks = snapshots.snapshot_checks(
-        feeds.read_table(spark, sf0001, "box_scores"),
-        {"passing": m.passing.select(*pick), "play_types": m.play_types_known.select(*pick),
-         "pbp": m.pbp_resolved.select(*pick)})
-    status = snapshots.snapshot_status(checks)
-    batch = status.groupBy("season", "season_type").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(~F.col("snapshot_ok")).alias("rej"),
-        F.max(F.when(F.col("snapshot_ok"), F.col("snapshot_at"))).alias("pub"))
+    assert first == {tuple(r) for r in refresh.daily_refresh_stream(spark, sf0001, state).collect()}
+    seasons = feeds.read_table(spark, sf0001, "box_scores").select("season", "season_type").distinct()
+    batch = refresh.check_snapshots(spark, sf0001, seasons).groupBy("season", "season_type").agg(
+        F.count("*"), F.count_if(~F.col("snapshot_ok")), F.max(F.when(F.col("snapshot_ok"), F.col("snapshot_at"))))
     assert {tuple(r) for r in batch.collect()} == first
