@@ -1,22 +1,23 @@
-"""Byte n-gram frequencies of whole texts, for classifiers."""
+"""Byte n-gram frequencies and word repeats of whole texts, for classifiers."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
 
-from playvalue.llm.text import STEP_BYTES, slices
+from playvalue.llm.text import STEP_BYTES, hash_words, slices
 
 DIMENSIONS = 1 << 11
 GRAM = 3
 
 
-def gram_frequencies(texts: pa.Array, dimensions: int = DIMENSIONS) -> np.ndarray:
-    """For each text the square roots of its shares of hashed byte 3-grams, and a column of ones.
+def text_features(texts: pa.Array, dimensions: int = DIMENSIONS) -> np.ndarray:
+    """For each text the square roots of some shares, and a column of ones.
 
-    Texts of any length are counted whole; one of under three bytes has zeros before its one.
+    They are the shares of hashed byte 3-grams among all, and that of words equal to the word
+    before them. Texts of any length are counted whole; an empty one has zeros before its one.
     """
-    out = np.zeros((len(texts), dimensions + 1), np.float32)
+    out = np.zeros((len(texts), dimensions + 2), np.float32)
     for row, data, offsets in slices(texts):
         many = len(offsets) - 1
         counts = np.zeros(many * dimensions, np.int64)
@@ -28,6 +29,9 @@ def gram_frequencies(texts: pa.Array, dimensions: int = DIMENSIONS) -> np.ndarra
             inside = places + GRAM <= offsets[owner + 1]
             counts += np.bincount(owner[inside] * dimensions + grams[inside], minlength=len(counts))
         counts = counts.reshape(many, dimensions)
-        out[row:row + many, :-1] = np.sqrt(counts / np.maximum(1, counts.sum(1, keepdims=True)))
+        words, rows = hash_words(data, offsets)
+        again = rows[1:][(words[1:] == words[:-1]) & (rows[1:] == rows[:-1])]
+        out[row:row + many, -2] = np.sqrt(np.bincount(again, minlength=many) / np.maximum(1, np.bincount(rows, minlength=many)))
+        out[row:row + many, :-2] = np.sqrt(counts / np.maximum(1, counts.sum(1, keepdims=True)))
     out[:, -1] = 1
     return out

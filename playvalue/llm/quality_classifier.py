@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playvalue.llm.features import gram_frequencies
+from playvalue.llm.features import text_features
 from playvalue.llm.text import row_parts
 
 #: Positives, and as many unlabelled texts, that the model is fitted on, at most.
 MOST_EXAMPLES = 4_000
-STEPS, RATE, DECAY = 600, 0.05, 1e-5
+STEPS, RATE, DECAY = 600, 0.05, 1e-3
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -46,12 +46,12 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
 
 def sample_features(docs: DataFrame, most: int) -> np.ndarray:
     """Features of the ``most`` texts whose ids have the lowest hashes."""
-    width = gram_frequencies(pa.array([""])).shape[1]
+    width = text_features(pa.array([""])).shape[1]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in row_parts(batch):
-                rows = gram_frequencies(part.column(0)).astype(np.float16)
+                rows = text_features(part.column(0)).astype(np.float16)
                 yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary())], names=["x"])
 
     ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit("sample")), "doc_id").limit(most)
@@ -72,7 +72,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -
     positive = sample_features(docs.join(F.broadcast(good_ids.select("doc_id")), "doc_id", "left_semi"), most)
     unlabelled = sample_features(docs, most)
     if not len(positive) or not len(unlabelled):
-        return np.zeros(gram_frequencies(pa.array([""])).shape[1], np.float32)
+        return np.zeros(text_features(pa.array([""])).shape[1], np.float32)
     return fit_positive_unlabelled(positive, unlabelled, float(share))
 
 
@@ -88,7 +88,7 @@ def score_texts(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in row_parts(batch):
-                scores = sigmoid(gram_frequencies(part.column(at)) @ weights)
+                scores = sigmoid(text_features(part.column(at)) @ weights)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores, pa.float64())], names=schema.names)
 
     return kept.mapInArrow(score, schema)
