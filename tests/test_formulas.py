@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playvalue.constants import SLUGS
-from playvalue.operators import model
+from playvalue.operators import model, shots
 
 
 def _one(spark, **cols):
@@ -61,14 +61,23 @@ def test_scoring_value_example(spark):
     assert pab == pytest.approx(8.821575, abs=1e-6)
 
 
-def test_padded_efficiency_and_floor_raising():
-    padded = (400 * 1.2 + 150) / (100 + 400)
-    assert padded == pytest.approx(1.26)
-    a, b, c = model.FLOOR_MODEL
-    assert a + b * 20 + c * 20 * 20 == pytest.approx(3.467412, abs=1e-9)
-
-
-def test_transition_baseline_blend():
-    q, tr_freq, tr_ppp, h = 10.0, 6.0, 1.15, 0.979
-    u = min(q, tr_freq)
-    assert (u * tr_ppp + (q - u) * h) / q == pytest.approx(1.0816)
+def test_assist_point_share_of_post_ups(spark):
+    """100 made post-ups: 2, 2.1, 1, 21 and 15 of the five classes are assisted, 41.1 in all."""
+    season = {"season": "2020-21", "season_type": "Regular Season"}
+    inputs = _one(spark, **season, total_ast=50.0, total_ast_pts_created=100.0,
+                  **{f"fgm_{s}": 100.0 if s == "postup" else 0.0 for s in SLUGS})
+    tracking = _one(spark, **season, cs_fgm=10, cs_fg3m=5, pu_fgm=10, pu_fg3m=1)
+    row = shots.assist_point_share(inputs, tracking).first()
+    assert row.classified_ast == pytest.approx(41.1)
+    assert row.quick_ast == pytest.approx(2 + 2.1 + 21)
+    assert row.quick_ast_pts == pytest.approx(2 * 2.5 + 2.1 * 2.1 + 21 * 2)
+    assert row.residual_share == pytest.approx(8.9 / 50) and row.residual_ok
+    assert row.pct_ast_fgm_in_pa == pytest.approx(0.5999)
+    assert row.pct == pytest.approx(0.62179) and not row.share_ok
+
+
+def test_transition_catch_and_shoot_share_is_what_half_court_leaves(spark):
+    season = {"season": "2020-21", "season_type": "Regular Season"}
+    inputs = _one(spark, **season, **{f"fgm_{s}": {"postup": 100.0, "transition": 40.0}.get(s, 0.0) for s in SLUGS})
+    row = shots.transition_shot_mix(inputs, _one(spark, **season, cs_fgm=10)).first()
+    assert (row.modelled_cs_fgm, row.c, row.c_ok) == (pytest.approx(2.0), pytest.approx(8 / 40), True)
