@@ -6,8 +6,11 @@
 2. Bands of registers bring likely neighbours together. Each is tied to the smallest id of its
    band if the similarity estimated from the registers, less chance collisions, is not far below
    the threshold. The connected groups of these ties hold every link.
-3. Groups are cut into blocks, and each pair of blocks compares its full sets exactly. Only a
-   spanning forest of the links leaves a task, so no group is ever listed pair by pair.
+3. Full sets are compared exactly within blocks. A group of one block is settled by that. The
+   texts of a larger one are dealt into blocks twice; as the blocks of the two deals overlap,
+   near copies come out connected. Only texts outside the largest part so found then meet all
+   other blocks of their group. A spanning forest of the links is all that leaves a task, so no
+   group is ever listed pair by pair.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playvalue.llm.components import connected_components
@@ -28,7 +31,7 @@ from playvalue.session import cut_lineage
 REGISTERS, MANTISSA_BITS = 256, 10
 #: How far an estimate may lie under the threshold for the tie to count.
 SLACK = 0.35
-#: Documents in a block; two blocks are compared in one task.
+#: Documents in a block; at most two blocks are compared in one task.
 BLOCK = 256
 
 _SEEDS = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64))
@@ -125,15 +128,8 @@ def linked_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
         roots = lower
 
 
-def exact_ties(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
-    """Ties that connect the documents of each group as their links do. ``groups``: ``doc_id``, ``group``."""
-    blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
-    own = F.pmod(F.xxhash64("doc_id", F.lit("block")), F.col("n")).cast("int")
-    other = F.when(F.col("n") == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("n") - 1), lambda j: j != F.col("own")))
-    placed = groups.join(blocks, "group").withColumn("own", own)
-    # Groups grow with the corpus, so they are never broadcast to the texts.
-    texts = placed.hint("merge").join(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id").withColumn("other", F.explode(other))
-
+def block_ties(texts: DataFrame, keys: list[str], width: int, percent: int) -> DataFrame:
+    """Ties that connect the texts of each block, the rows with equal ``keys``, as their links do."""
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         ids, order = np.unique(table.column("doc_id").to_numpy(), return_index=True)
@@ -143,8 +139,47 @@ def exact_ties(docs: DataFrame, groups: DataFrame, width: int, percent: int) ->
         tied = np.flatnonzero(roots != np.arange(len(ids)))
         return pa.table({"a": ids[tied], "b": ids[roots[tied]]})
 
-    return texts.select("group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "text") \
-        .groupBy("group", "i", "j").applyInArrow(compare, "a long, b long")
+    return texts.select(*keys, "doc_id", "text").groupBy(*keys).applyInArrow(compare, "a long, b long")
+
+
+def slot(salt: str, slots: Column) -> Column:
+    """One of so many slots for a document, by the hash of its id."""
+    return F.pmod(F.xxhash64("doc_id", F.lit(salt)), slots).cast("int")
+
+
+def unfinished_blocks(groups: DataFrame, ties: DataFrame) -> DataFrame:
+    """Place the documents of groups that ``ties`` leave in several parts: ``doc_id``, ``group``, ``own``, ``others``.
+
+    The largest part of a group is connected already, so its blocks meet only those of the rest,
+    which come first and meet all.
+    """
+    parts = connected_components(ties).select(F.col("node").alias("doc_id"), F.col("root").alias("part"))
+    placed = groups.join(parts, "doc_id", "left").select("doc_id", "group", F.coalesce("part", "doc_id").alias("part"))
+    sizes = placed.groupBy("group", "part").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("group").agg(F.max(F.struct("size", "part")).alias("largest"), F.sum("size").alias("all")).where("all > largest.size").select(
+        "group", F.col("largest.part").alias("main"), F.ceil(F.col("largest.size") / BLOCK).cast("int").alias("main_blocks"),
+        F.ceil((F.col("all") - F.col("largest.size")) / BLOCK).cast("int").alias("rest_blocks"))
+    in_main, rest = F.col("part") == F.col("main"), F.col("rest_blocks")
+    own = F.when(in_main, rest + slot("pair", F.col("main_blocks"))).otherwise(slot("pair", rest))
+    others = F.sequence(F.lit(0), F.when(in_main, rest).otherwise(rest + F.col("main_blocks")) - 1)
+    return placed.join(largest, "group").withColumn("own", own).select(
+        "doc_id", "group", "own", F.filter(others, lambda j: j != F.col("own")).alias("others"))
+
+
+def exact_ties(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
+    """Ties that connect the documents of each group as their links do. ``groups``: ``doc_id``, ``group``."""
+    blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
+    # Groups grow with the corpus, so they are never broadcast to the texts.
+    texts = cut_lineage(groups.join(blocks, "group").hint("merge").join(
+        docs.select(F.col("doc_id").cast("long"), "text"), "doc_id"), "grouped_texts")
+    deals = F.when(F.col("n") == 1, F.array(F.lit(0))).otherwise(F.array(slot("first", F.col("n")), F.col("n") + slot("second", F.col("n"))))
+    ties = cut_lineage(block_ties(texts.withColumn("block", F.explode(deals)), ["group", "block"], width, percent), "block_ties")
+
+    large = texts.where("n > 1")
+    left = unfinished_blocks(large.select("doc_id", "group"), ties)
+    pairs = left.hint("merge").join(large.select("doc_id", "text"), "doc_id").withColumn("other", F.explode("others")).select(
+        "group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "text")
+    return ties.union(block_ties(pairs, ["group", "i", "j"], width, percent))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

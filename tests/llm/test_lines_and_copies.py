@@ -79,6 +79,21 @@ def test_groups_of_more_than_one_block(spark, monkeypatch):
     assert {r.component_id for r in near_duplicates(table(spark, texts), 3, 85).collect()} == {0}
 
 
+def test_groups_whose_parts_are_not_linked(spark, monkeypatch):
+    """One group of likely ties: a large part, chains that link up only step by step, and texts without a link."""
+    monkeypatch.setattr("playvalue.llm.near_dedup.BLOCK", 6)
+    words = [f"w{k}" for k in range(90)]
+    texts = [(k, " ".join([*words[:k], f"own{k}", *words[k + 1:]])) for k in range(25)]
+    for k in range(30):  # each has one more word changed than the one before it
+        texts.append((100 + k, " ".join([f"new{i}" if i < k else w for i, w in enumerate(words)] + ["end", "of", "chain"])))
+    for k in range(12):
+        texts.append((200 + k, " ".join([*words[:70], *(f"tail{k}.{i}" for i in range(20))])))
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(table(spark, texts), 3, 85).collect()}
+    expected = groups(texts, 3, 85)
+    assert len({root for _, root in expected.values()}) > 10
+    assert found == expected
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     roots = {r.node: r.root for r in connected_components(edges).collect()}
