@@ -57,7 +57,7 @@ def build_player_aliases(spark: SparkSession, root: str, out_dir: str | None = N
         sinks.write_csv(identity.alias_collisions(sheets).withColumn(
             "player_keys", F.concat_ws("|", "player_keys")), f"{out_dir}/alias_collisions")
         sinks.write_csv(aliases, f"{out_dir}/player_aliases")
-        sinks.write_csv(identity.player_dimension(full), f"{out_dir}/players")
+        sinks.write_csv(identity.player_dimension(full), f"{out_dir}/players", order=("display_name", "player_key"))
     return aliases
 
 

@@ -60,11 +60,16 @@ def write_snapshot(df: DataFrame, out_dir: str) -> str:
     return write_partitions(df, out_dir, SK)
 
 
-def write_csv(df: DataFrame, out_dir: str, header: bool = True) -> str:
-    """One CSV file with a header; missing values as empty cells."""
+def write_csv(df: DataFrame, out_dir: str, header: bool = True, order: tuple[str, ...] = ()) -> str:
+    """One CSV file with a header, sorted by the columns of ``order``; missing values as empty cells.
+
+    Only the sorting and writing run in one task, not the work that makes the rows.
+    """
     path = new_version(out_dir)
-    (df.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS)
-     .option("header", header).csv(path))
+    rows = df.repartition(1)
+    if order:
+        rows = rows.sortWithinPartitions(*order)
+    rows.write.mode("errorifexists").options(**CSV_OPTIONS).option("header", header).csv(path)
     return path
 
 

@@ -1,6 +1,7 @@
 """Jobs that write files: each write is a committed version that reads back whole."""
 
 import os
+import pathlib
 
 from pyspark.sql import functions as F
 
@@ -43,3 +44,12 @@ def test_reports_and_exports_are_written(spark, sf0001, tmp_path):
     carry = spark.read.json(sinks.latest_version(spark, str(tmp_path / "carry")))
     assert "missing_passing_names" in carry.columns
     assert os.path.isdir(str(tmp_path / "params" / "league_averages"))
+
+
+def test_a_csv_file_is_sorted_as_asked(spark, tmp_path):
+    rows = spark.range(200).selectExpr("id", "concat('n', id % 7) as name").repartition(6)
+    path = sinks.write_csv(rows, str(tmp_path), order=("name", "id"))
+    files = list(pathlib.Path(path.removeprefix("file:")).glob("part-*.csv"))
+    lines = [line.split(",") for line in files[0].read_text().splitlines()]
+    assert len(files) == 1 and lines[0] == ["id", "name"]
+    assert lines[1:] == sorted(lines[1:], key=lambda r: (r[1], int(r[0]))) and len(lines) == 201
