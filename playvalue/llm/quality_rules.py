@@ -25,8 +25,9 @@ TOKEN = r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+"
 BUCKETS = 1 << 13
 #: Trusted documents that the target distribution is counted from, at most.
 MOST_TRUSTED = 20_000
-#: Mean log ratio (natural) below which a document is rejected.
-MIN_SCORE = -0.05
+#: Mean log ratio (natural) below which a document is rejected. Junk lies far lower; the room
+#: above it is for clean texts that have more copies in the corpus than among the trusted.
+MIN_SCORE = -0.25
 
 
 def let(value: Column, then) -> Column:
