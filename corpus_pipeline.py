@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playvalue.llm.bpe import encode_texts
 from playvalue.llm.jobs import table, vocabulary
 from playvalue.llm.line_dedup import drop_repeated_lines
-from playvalue.llm.mixture import mix_sources
+from playvalue.llm.mixture import mixed_documents
 from playvalue.llm.near_dedup import near_duplicates
 from playvalue.llm.quality_rules import score_quality
 from playvalue.session import cut_lineage
@@ -30,14 +30,17 @@ def drop_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep one document of each group of near copies.
+
+    Rows that share an id are one document. Those without an id can't be grouped and stay.
+    """
+    kept = near_duplicates(docs).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Bring sources to their target weights: documents are left out, or come up to three times."""
-    taken = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    return mixed_documents(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from playvalue.llm.text import row_parts
 
 #: Unicode white space, which ends a word.
-SPACE = r"\t-\r \x85\xa0  -     　"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Words with the single space before them, or runs of white space. Every boundary of
 #: PIECES at white space is a boundary here, so each match can be encoded on its own.
 CHUNKS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")

@@ -80,17 +80,43 @@ def hash_thresholds(places: DataFrame, targets: DataFrame) -> DataFrame:
     return found.drop("rest")
 
 
+def place(doc_id: Column) -> Column:
+    """The fixed random place of a document, a number of all bits of the levels."""
+    return F.shiftrightunsigned(F.xxhash64(doc_id, F.lit("mix")), 64 - LEVEL_BITS * LEVELS)
+
+
+def plan_mix(docs: DataFrame, weights: tuple[int, ...], most_repeats: int) -> tuple[DataFrame, DataFrame]:
+    """The size and place of every document, and the sources with ``copies`` and ``threshold``."""
+    places = cut_lineage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), place(F.col("doc_id")).alias("place")), "mix_places")
+    targets = cut_lineage(source_targets(places.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_repeats), "mix_targets")
+    return places, hash_thresholds(places, targets)
+
+
+def with_copies(rows: DataFrame, at: Column, sources: DataFrame, most_repeats: int) -> DataFrame:
+    """Add ``_mix`` to rows with a ``source``: what their source's row says, and their own ``copies``."""
+    of = F.col("_mix")
+    copies = F.least(of["copies"] + (at < of["threshold"]).cast("long"), F.lit(most_repeats))
+    joined = rows.join(sources.select(F.struct("*").alias("_mix")), F.col("source").eqNullSafe(of["source"]))
+    return joined.withColumn("_mix", of.withField("copies", copies))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repeats: int = MOST_REPEATS) -> DataFrame:
     """Decide how often each document is taken so that every source comes near its target.
 
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` and ``copies``. A null
     source is a source of its own; null or empty texts have size 0 and are taken as others with
-    their hash are. Rows that repeat an id share its decision. An empty table gives no rows.
+    their hash are. Rows that repeat an id, or have none, share a place. An empty table gives no rows.
     """
-    place = F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit("mix")), 64 - LEVEL_BITS * LEVELS)
-    places = cut_lineage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), place.alias("place")), "mix_places")
-    targets = cut_lineage(source_targets(places.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_repeats), "mix_targets")
-    chosen = hash_thresholds(places, targets).withColumnRenamed("source", "of")
-    return places.join(chosen, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "source", "size", "source_size", "target",
-        F.least(F.col("copies") + (F.col("place") < F.col("threshold")).cast("long"), F.lit(most_repeats)).alias("copies"))
+    places, sources = plan_mix(docs, weights, most_repeats)
+    return with_copies(places, F.col("place"), sources, most_repeats).select(
+        "doc_id", "source", "size", "_mix.source_size", "_mix.target", "_mix.copies")
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repeats: int = MOST_REPEATS) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as ``mix_sources`` takes it.
+
+    Each row is held against its source's threshold, so texts are neither sorted nor shuffled.
+    """
+    _, sources = plan_mix(docs, weights, most_repeats)
+    taken = with_copies(docs, place(F.col("doc_id")), sources, most_repeats)
+    return taken.withColumn("_mix", F.explode(F.array_repeat(F.lit(1), F.col("_mix.copies").cast("int")))).drop("_mix")
