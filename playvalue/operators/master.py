@@ -34,15 +34,12 @@ def build_master(lt: DataFrame, aliases: DataFrame) -> tuple[DataFrame, DataFram
     """
     rows = lt.where(~_all_blank(lt, CONTRACT_LABELS)).where(
         ~(L("Player").isNull() | L("Player").rlike(r"^[\s\p{Z}]*$")))
-    names = name_lookup(rows, "Player").select(
-        F.col("raw_name").alias("_raw"), F.col("clean_name").alias("_clean"),
-        F.col("match_key").alias("_key"))
-    canon = canonical_by_key(aliases).select(F.col("source_key").alias("_key"),
-                                             F.col("canonical_name").alias("_canon"))
+    # Names are settled among themselves, so that the wide rows are joined only once for them.
+    canon = canonical_by_key(aliases).select(F.col("source_key").alias("match_key"), "canonical_name")
+    names = name_lookup(rows, "Player").join(canon, on="match_key", how="left").select(
+        F.col("raw_name").alias("_raw"), F.coalesce("canonical_name", "clean_name").alias("_name"))
     rows = (rows.join(names, L("Player") == F.col("_raw"), "left")
-            .join(canon, on="_key", how="left")
-            .withColumn("Player", F.coalesce("_canon", "_clean", L("Player")))
-            .drop("_raw", "_clean", "_key", "_canon"))
+            .withColumn("Player", F.coalesce("_name", L("Player"))).drop("_raw", "_name"))
     rows = rows.withColumn("source_season", L("Year")).withColumn(
         "_table", F.struct(L("Year"), L("Season type")))
     # Renamed rows feed three aggregates and a join: write them once.
