@@ -2,8 +2,9 @@
 
 Every document gets base counts (symbols, repeated lines, repeated word windows) and a score:
 the mean log ratio between how often its hashed one- and two-grams occur in trusted texts and
-in the whole corpus. Documents that fail the base rules, or score under a fixed threshold, are
-not kept. Everything runs in built-in functions; only sums per hash bucket are shuffled.
+in the whole corpus, where every distinct line counts once, however many copies it has. Documents
+that fail the base rules, or score under a fixed threshold, are not kept. Everything runs in
+built-in functions; lines are shuffled once, to find the distinct ones.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ BUCKETS = 1 << 13
 #: Trusted documents that the target distribution is counted from, at most.
 MOST_TRUSTED = 20_000
 #: Mean log ratio (natural) below which a document is rejected. Junk lies far lower; the room
-#: above it is for clean texts that have more copies in the corpus than among the trusted.
+#: above it is for clean texts whose words are rarer among the trusted than in the corpus.
 MIN_SCORE = -0.25
 
 
@@ -77,34 +78,48 @@ def base_counts(docs: DataFrame) -> DataFrame:
                               | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
 
 
-def gram_buckets(text: Column) -> Column:
-    """The hash buckets of the one- and two-grams of a text's tokens, in lower case."""
-    tokens = F.transform(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN), F.lit(0)), lambda t: F.xxhash64(t))
+def lines_of(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n", -1)
+
+
+def gram_buckets(line: Column) -> Column:
+    """The hash buckets of the one- and two-grams of a line's tokens, in lower case."""
+    tokens = F.transform(F.regexp_extract_all(F.lower(line), F.lit(TOKEN), F.lit(0)), lambda t: F.xxhash64(t))
     bucket = lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int")
     return let(tokens, lambda t: F.concat(
         F.transform(t, bucket),
         F.transform(F.slice(t, 2, F.greatest(F.size(t) - 1, F.lit(0))), lambda h, i: bucket(F.xxhash64(F.get(t, i), h)))))
 
 
-def bucket_counts(docs: DataFrame) -> dict[int, int]:
-    """How many n-grams of all texts fall in each bucket; at most BUCKETS rows reach the driver."""
-    grams = docs.select(F.explode(gram_buckets(F.col("text"))).alias("bucket")).groupBy("bucket").count()
-    return {r["bucket"]: r["count"] for r in grams.collect()}
+def distinct_lines(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Each distinct line of ``docs`` once: ``line``, and ``trusted`` if a trusted document has it.
+
+    Only hashes of lines meet the ids of trusted documents, so texts are shuffled once.
+    """
+    ids = trusted.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TRUSTED)
+    lines = docs.select(F.explode(lines_of(F.col("text"))).alias("line")).select(
+        F.xxhash64("line").alias("hash"), "line", F.lit(False).alias("trusted"))
+    hashes = docs.select("doc_id", F.transform(lines_of(F.col("text")), lambda line: F.xxhash64(line)).alias("hashes"))
+    marks = hashes.join(F.broadcast(ids), "doc_id", "left_semi").select(
+        F.explode("hashes").alias("hash"), F.lit(None).cast("string").alias("line"), F.lit(True).alias("trusted"))
+    return lines.union(marks).groupBy("hash").agg(F.max("line").alias("line"), F.max("trusted").alias("trusted")).drop("hash")
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, most_trusted: int = MOST_TRUSTED) -> list[float]:
-    """For each bucket the log of its share in trusted texts over its share in all texts.
+def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
+    """For each bucket the log of its share in trusted lines over its share in all lines.
 
-    ``trusted`` holds the ``doc_id`` of trusted documents, of which the ``most_trusted`` with the
-    lowest hashes are used. Counts are smoothed by one, so that no ratio is infinite.
+    ``trusted`` holds the ``doc_id`` of trusted documents. Copies of a line count once on both
+    sides. Counts are smoothed by one, so that no ratio is infinite. At most BUCKETS rows reach
+    the driver.
     """
-    ids = trusted.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted)
-    target = bucket_counts(docs.join(F.broadcast(ids), "doc_id", "left_semi"))
-    corpus = bucket_counts(docs)
-    n, m = sum(target.values()) + BUCKETS, sum(corpus.values()) + BUCKETS
-    if not target:
+    grams = distinct_lines(docs, trusted).select("trusted", F.explode(gram_buckets(F.col("line"))).alias("bucket"))
+    counts = {r["bucket"]: (r["target"], r["corpus"]) for r in grams.groupBy("bucket").agg(
+        F.count_if("trusted").alias("target"), F.count("*").alias("corpus")).collect()}
+    n, m = (sum(c[side] for c in counts.values()) for side in (0, 1))
+    if not n:
         return [0.0] * BUCKETS
-    return [math.log((target.get(b, 0) + 1) / n) - math.log((corpus.get(b, 0) + 1) / m) for b in range(BUCKETS)]
+    both = [counts.get(b, (0, 0)) for b in range(BUCKETS)]
+    return [math.log((target + 1) / (n + BUCKETS)) - math.log((corpus + 1) / (m + BUCKETS)) for target, corpus in both]
 
 
 def score_quality(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -115,7 +130,7 @@ def score_quality(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SC
     rows are judged alike, and an empty table stays empty.
     """
     packed = F.split(F.lit(",".join(f"{r:.6f}" for r in log_ratios(docs, trusted))), ",").cast("array<double>")
-    mean = let(gram_buckets(F.col("text")), lambda grams: F.when(F.size(grams) == 0, 0.0).otherwise(
+    mean = let(F.flatten(F.transform(lines_of(F.col("text")), gram_buckets)), lambda grams: F.when(F.size(grams) == 0, 0.0).otherwise(
         F.aggregate(grams, F.lit(0.0), lambda total, b: total + F.get(packed, b)) / F.size(grams)))
     scored = base_counts(docs).withColumn("score", mean)
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))

@@ -80,6 +80,16 @@ def test_rules_keep_good_texts_and_reject_junk(tables):
     assert kept[1] > 0.98 and kept.get(0, 0) < 0.2
 
 
+def test_copies_of_a_clean_text_do_not_make_it_junk(spark):
+    rng = random.Random(3)
+    # Made-up words; one text has 300 copies, none of them among the trusted documents.
+    words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(40)]
+    texts = ["\n".join(" ".join(rng.choices(words, k=12)) for _ in range(5)) for _ in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts), *((1000 + i, texts[0]) for i in range(300))], "doc_id long, text string")
+    trusted = spark.createDataFrame([(i,) for i in range(1, 300, 2)], "doc_id long")
+    assert score_quality(docs, trusted).where("not kept").count() == 0
+
+
 def test_classifier_ranks_held_out_texts(tables):
     docs, labels = tables["documents"], tables["labels"]
     scored = score_texts(docs, fit_quality(docs.where(fold(3) != 1), labels.where(fold(3) != 1), 500))
