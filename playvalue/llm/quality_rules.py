@@ -24,8 +24,6 @@ MIN_WORDS, MOST_REPEATED_PERCENT = 20, 30
 #: Tokens of the likelihood ratio: runs of letters, of digits, or of other characters.
 TOKEN = r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+"
 BUCKETS = 1 << 13
-#: Trusted documents that the target distribution is counted from, at most.
-MOST_TRUSTED = 20_000
 #: Mean log ratio (natural) below which a document is rejected. Junk lies far lower; the room
 #: above it is for clean texts whose words are rarer among the trusted than in the corpus.
 MIN_SCORE = -0.25
@@ -96,11 +94,10 @@ def distinct_lines(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
     Only hashes of lines meet the ids of trusted documents, so texts are shuffled once.
     """
-    ids = trusted.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TRUSTED)
     lines = docs.select(F.explode(lines_of(F.col("text"))).alias("line")).select(
         F.xxhash64("line").alias("hash"), "line", F.lit(False).alias("trusted"))
     hashes = docs.select("doc_id", F.transform(lines_of(F.col("text")), lambda line: F.xxhash64(line)).alias("hashes"))
-    marks = hashes.join(F.broadcast(ids), "doc_id", "left_semi").select(
+    marks = hashes.join(trusted, "doc_id", "left_semi").select(
         F.explode("hashes").alias("hash"), F.lit(None).cast("string").alias("line"), F.lit(True).alias("trusted"))
     return lines.union(marks).groupBy("hash").agg(F.max("line").alias("line"), F.max("trusted").alias("trusted")).drop("hash")
 

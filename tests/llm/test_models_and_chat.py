@@ -14,7 +14,7 @@ from playvalue.llm.jobs import fold
 from playvalue.llm.language_id import fit_languages, identify_languages
 from playvalue.llm.neighbours import chi_square_bound, nearest_neighbours
 from playvalue.llm.quality_classifier import fit_quality, score_texts
-from playvalue.llm.quality_rules import base_counts, score_quality
+from playvalue.llm.quality_rules import base_counts, distinct_lines, score_quality
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +90,12 @@ def test_copies_of_a_clean_text_do_not_make_it_junk(spark):
     assert score_quality(docs, trusted).where("not kept").count() == 0
 
 
+def test_lines_of_all_trusted_documents_count(spark):
+    docs = spark.range(50_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("line "), "id").alias("text"))
+    lines = distinct_lines(docs, docs.where("doc_id % 2 = 0").select("doc_id"))
+    assert {r.trusted: r["count"] for r in lines.groupBy("trusted").count().collect()} == {True: 25_000, False: 25_000}
+
+
 def test_classifier_ranks_held_out_texts(tables):
     docs, labels = tables["documents"], tables["labels"]
     scored = score_texts(docs, fit_quality(docs.where(fold(3) != 1), labels.where(fold(3) != 1), 500))
