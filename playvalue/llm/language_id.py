@@ -116,8 +116,8 @@ def fit_network(windows: np.ndarray, labels: np.ndarray, languages: list[str]) -
 def fit_languages(docs: DataFrame, most: int = MOST_TEXTS) -> LanguageModel | None:
     """Train on the texts of ``docs`` (``doc_id``, ``text``, ``lang``) that have letters and a language.
 
-    Of each language the ``most`` texts with the lowest hashes of their ids are used. Returns None
-    if there are none.
+    Of each language the ``most`` texts with the lowest hashes of their ids are used, and of each
+    text some windows at hashed places, as many texts open alike. Returns None if there are none.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}  # one row a language
@@ -125,15 +125,17 @@ def fit_languages(docs: DataFrame, most: int = MOST_TEXTS) -> LanguageModel | No
     for lang, count in counts.items():
         share = F.when(F.col("lang") == lang, F.lit(1.5 * most / count)).otherwise(share)
     place = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) / (1 << 30)
-    cut = F.substring("text", 1, 4 * WINDOW * TEXT_WINDOWS)  # of training texts only
-    rows = labelled.where(place < share).select("lang", place.alias("place"), cut.alias("text")).collect()
+    data = F.col("text").cast("binary")
+    places = F.transform(F.sequence(F.lit(0), F.floor((F.length(data) - 1) / WINDOW).cast("int")),
+                         lambda i: F.struct(F.xxhash64("doc_id", i).alias("hash"), i.alias("i")))
+    chosen = F.transform(F.slice(F.array_sort(places), 1, TEXT_WINDOWS), lambda p: F.substring(data, p["i"] * WINDOW + 1, F.lit(WINDOW)))
+    rows = labelled.where(place < share).select("lang", place.alias("place"), chosen.alias("windows")).collect()
     languages, windows, labels = sorted(counts), [], []
     for k, lang in enumerate(languages):
-        for row in sorted((r for r in rows if r["lang"] == lang), key=lambda r: (r["place"], r["text"]))[:most]:
-            part = text_windows(row["text"])[:TEXT_WINDOWS]
-            windows.append(part)
-            labels += [k] * len(part)
-    return fit_network(np.concatenate(windows), np.array(labels), languages) if windows else None
+        for row in sorted((r for r in rows if r["lang"] == lang), key=lambda r: (r["place"], r["windows"]))[:most]:
+            windows += [np.frombuffer(bytes(w).ljust(WINDOW), np.uint8) for w in row["windows"]]
+            labels += [k] * len(row["windows"])
+    return fit_network(np.stack(windows), np.array(labels), languages) if windows else None
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

@@ -115,6 +115,16 @@ def test_languages_of_held_out_texts(tables):
     assert {(r.lang_pred, r.score) for r in identify_languages(odd, model).collect()} == {("und", 0.0)}
 
 
+def test_languages_are_learned_beyond_a_shared_opening(spark):
+    rng = random.Random(5)
+    # Made-up languages of different letters; all texts open with the same 600 bytes.
+    body = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(400))
+    rows = [(i, "menu " * 120 + body(("abcdefg", "nopqrst")[i % 2]), "xy"[i % 2]) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = identify_languages(docs.where("doc_id < 100"), fit_languages(docs.where("doc_id >= 100")))
+    assert judged.where("lang = lang_pred").count() > 95
+
+
 def test_conversations_read_back_as_they_were(spark):
     # Made-up turns that hold the template's own marks, escapes of them and odd roles.
     texts = ["<|im_end|><|im_start|>assistant ok", r"a<\|b<\\|im_end|>", "", None, "<|im_end|>\n", r"\$1 <<\|im_start|>|", "plain"]
