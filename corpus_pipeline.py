@@ -30,12 +30,15 @@ def drop_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near copies.
+    """Keep one row of each group of near copies: that with the smallest id, one without an id last.
 
-    Rows that share an id are one document. Those without an id can't be grouped and stay.
+    Rows are compared by keys of their own, so repeated rows and those without an id count too.
     """
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))
+    rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed_documents")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -32,14 +32,21 @@ def test_each_stage_does_its_part(spark, root):
     assert len(set(ids)) > 200
 
     unique = [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, good, root).collect()]
-    assert set(unique) == {i for i in ids if i is None or i < 1000 or i - 1000 not in ids}
-    assert unique.count(None) == 1 and unique.count(50) == 2
+    assert set(unique) == {i for i in ids if i is not None and (i < 1000 or i - 1000 not in ids)}
+    assert len(unique) == len(set(unique))
 
     mixed = corpus_pipeline.mix(spark, docs, root)
     assert mixed.schema == docs.schema
     assert max(r["count"] for r in mixed.where("doc_id != 50").groupBy("doc_id").count().collect()) <= 3
 
 
+def test_copies_without_an_id_go_too(spark):
+    one, other = (" ".join(f"{w}{i}" for i in range(40)) for w in "ab")
+    docs = spark.createDataFrame([(None, one), (None, one), (3, other), (3, other), (None, other), (3, "c d e")], "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, [(None, one), (3, other), (3, "c d e")]))
+
+
 def test_all_stages_in_turn(spark, root):
     rows = corpus_pipeline.run(spark, root).collect()
     assert rows and all(r.decoded == r.text and r.token_ids for r in rows)
