@@ -18,6 +18,7 @@ from playvalue.llm.near_dedup import near_duplicates
 from playvalue.llm.neighbours import nearest_neighbours
 from playvalue.llm.quality_classifier import fit_quality, score_texts
 from playvalue.llm.quality_rules import score_quality
+from playvalue.llm.resampling import resample
 from playvalue.llm.token_files import SPANS_SCHEMA, document_spans, read_token_files, write_token_files
 from playvalue.session import new_folder
 
@@ -91,3 +92,9 @@ def token_file_spans(spark: SparkSession, root: str, path: str | None = None, en
     folder = new_folder(spark, "token_files")
     write_token_files(table(spark, root, "documents"), path or vocabulary("word_bpe_49k.json"), folder, end_id)
     return read_token_files(spark, folder, SPANS_SCHEMA, document_spans)
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark texts, and draw a twentieth by weight."""
+    drawn = resample(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
