@@ -3,9 +3,12 @@
 1. Each text gets its set of word shingles, and for each of many buckets the smallest hash of the
    set, kept as its count of leading zeros and a few bits after them (HyperMinHash registers).
    Texts with equal sets fold into the one with the smallest id.
-2. Bands of registers bring likely neighbours together. Each is tied to the smallest id of its
-   band if the similarity estimated from the registers, less chance collisions, is not far below
-   the threshold. The connected groups of these ties hold every link.
+2. Bands of registers bring likely neighbours together. In each band some texts lead, and the others
+   are tied to those that they are not far from, by the similarity estimated from the registers less
+   chance collisions. Leaders, and texts as near to one as linked texts are, then leave the band: what
+   is linked to them is near enough to the same leader to be tied to it, too. The rest of the band goes
+   on with new leaders until none is left. So the connected groups of the ties hold every link between
+   texts that share a band.
 3. Full sets are compared exactly within blocks. A group of one block is settled by that. The
    texts of a larger one are dealt into blocks twice; as the blocks of the two deals overlap,
    near copies come out connected. Only texts outside the largest part so found then meet all
@@ -17,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -29,10 +33,10 @@ from playvalue.llm.text import mix, shingle_sets, slices
 from playvalue.session import cut_lineage
 
 REGISTERS, MANTISSA_BITS = 256, 10
-#: How far an estimate may lie under the threshold for the tie to count.
-SLACK = 0.35
-#: Documents in a block; at most two blocks are compared in one task.
-BLOCK = 256
+#: Room for the errors of two estimates when texts are tied.
+SLACK = 0.2
+#: Documents in a block, and their bytes; at most two blocks are compared in one task.
+BLOCK, BLOCK_BYTES = 256, 1 << 23
 
 _SEEDS = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64))
 _FLIPS = (_SEEDS[:REGISTERS] >> np.uint64(32)).astype(np.uint32)
@@ -60,7 +64,7 @@ def estimated_jaccard(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndarray
 
 
 def sketches(docs: DataFrame, width: int, rows: int) -> DataFrame:
-    """Per document ``n_shingles``, ``set_id`` (equal for equal sets), ``registers`` and ``bands``."""
+    """Per document ``n_shingles``, ``n_bytes``, ``set_id`` (equal for equal sets), ``registers`` and ``bands``."""
     bands = REGISTERS // rows
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,30 +79,57 @@ def sketches(docs: DataFrame, width: int, rows: int) -> DataFrame:
                 lines = iter(zip(kept, keys.view(np.int64), strict=True))
                 both = [next(lines) if len(s) else (None, None) for s in sets]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(row, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
+                    batch.column(0).slice(row, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array(np.diff(offsets)),
                     pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                     pa.array([None if r is None else r.tobytes() for r, _ in both], pa.binary()),
-                    pa.array([k for _, k in both], pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set_id", "registers", "bands"])
+                    pa.array([k for _, k in both], pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "n_bytes", "set_id", "registers", "bands"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, set_id binary, registers binary, bands array<long>")
+        sketch, "doc_id long, n_shingles long, n_bytes long, set_id binary, registers binary, bands array<long>")
 
 
-def likely_ties(sets: DataFrame, least: float) -> DataFrame:
-    """Ties ``a``, ``b`` between texts that share a band and the smallest id in it."""
-    bands = sets.select("doc_id", F.explode("bands").alias("band"))
-    firsts = bands.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    ties = bands.join(firsts, "band").where("doc_id > first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
+def led_members(members: DataFrame, leaders: int) -> DataFrame:
+    """Each document ``a`` of a ``band`` beside every leader ``b`` of it, and whether it ``leads`` itself.
+
+    The smallest id leads, and so many others on average, picked by hash. Bands of one document are left out.
+    """
+    bands = members.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    placed = members.join(bands, "band")
+    lot = F.pmod(F.xxhash64("doc_id", "band", F.lit(leaders)), F.col("n"))
+    marked = placed.select("band", "doc_id", ((F.col("doc_id") == F.col("first")) | (lot < leaders - 1)).alias("leads"), "first")
+    if leaders == 1:
+        return marked.where("not leads").select("band", F.col("doc_id").alias("a"), F.col("first").alias("b"), "leads")
+    return marked.join(marked.where("leads").select("band", F.col("doc_id").alias("b")), "band").where("doc_id != b").select(
+        "band", F.col("doc_id").alias("a"), "b", "leads")
+
+
+def likely_ties(sets: DataFrame, percent: int) -> DataFrame:
+    """Ties ``a``, ``b`` whose connected groups hold all texts linked at ``percent`` that share a band.
+
+    A band takes about as many rounds as the logarithm of the number of groups of near copies in it.
+    """
+    linked = 1 - percent / 100  # the greatest distance of linked texts
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("registers").alias(f"{name}_r"), F.col("n_shingles").alias(f"{name}_n"))
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in ("a_r", "b_r"))
-                similar = estimated_jaccard(a, b, *(batch.column(c).to_numpy().astype(float) for c in ("a_n", "b_n")))
-                yield batch.select(["a", "b"]).filter(pa.array(similar >= least))
+                distance = 1 - estimated_jaccard(a, b, *(batch.column(c).to_numpy().astype(float) for c in ("a_n", "b_n")))
+                close = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(distance <= linked)], names=["a", "b", "leaves"])
+                yield close.filter(pa.array(distance <= 2 * linked + SLACK))
 
-    return ties.join(side("a"), "a").join(side("b"), "b").mapInArrow(near, "a long, b long")
+    members, ties, leaders = sets.select("doc_id", F.explode("bands").alias("band")), [], 1
+    while True:
+        led = cut_lineage(led_members(members, leaders), "led_members")
+        if led.isEmpty():
+            return reduce(DataFrame.union, ties, led.select("a", "b"))
+        pairs = led.select("a", "b").distinct()
+        close = cut_lineage(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(near, "a long, b long, leaves boolean"), "close_pairs")
+        ties.append(close.select("a", "b"))
+        gone = led.join(close.where("leaves"), ["a", "b"], "left").groupBy("band", "a").agg(
+            F.bool_or(F.col("leads") | F.col("leaves").isNotNull()).alias("gone"))
+        members, leaders = gone.where("not gone").select(F.col("a").alias("doc_id"), "band"), 2 * leaders
 
 
 def linked_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -147,6 +178,11 @@ def slot(salt: str, slots: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(salt)), slots).cast("int")
 
 
+def blocks_of(documents: Column, n_bytes: Column) -> Column:
+    """How many blocks so many documents of so many bytes fill."""
+    return F.ceil(F.greatest(documents / BLOCK, n_bytes / BLOCK_BYTES, F.lit(1.0))).cast("int")
+
+
 def unfinished_blocks(groups: DataFrame, ties: DataFrame) -> DataFrame:
     """Place the documents of groups that ``ties`` leave in several parts: ``doc_id``, ``group``, ``own``, ``others``.
 
@@ -154,11 +190,13 @@ def unfinished_blocks(groups: DataFrame, ties: DataFrame) -> DataFrame:
     which come first and meet all.
     """
     parts = connected_components(ties).select(F.col("node").alias("doc_id"), F.col("root").alias("part"))
-    placed = groups.join(parts, "doc_id", "left").select("doc_id", "group", F.coalesce("part", "doc_id").alias("part"))
-    sizes = placed.groupBy("group", "part").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("group").agg(F.max(F.struct("size", "part")).alias("largest"), F.sum("size").alias("all")).where("all > largest.size").select(
-        "group", F.col("largest.part").alias("main"), F.ceil(F.col("largest.size") / BLOCK).cast("int").alias("main_blocks"),
-        F.ceil((F.col("all") - F.col("largest.size")) / BLOCK).cast("int").alias("rest_blocks"))
+    placed = groups.join(parts, "doc_id", "left").select("doc_id", "group", "n_bytes", F.coalesce("part", "doc_id").alias("part"))
+    sizes = placed.groupBy("group", "part").agg(F.count("*").alias("size"), F.sum("n_bytes").alias("n_bytes"))
+    largest = sizes.groupBy("group").agg(
+        F.max(F.struct("size", "part", "n_bytes")).alias("largest"), F.sum("size").alias("all"), F.sum("n_bytes").alias("all_bytes"),
+    ).where("all > largest.size").select(
+        "group", F.col("largest.part").alias("main"), blocks_of(F.col("largest.size"), F.col("largest.n_bytes")).alias("main_blocks"),
+        blocks_of(F.col("all") - F.col("largest.size"), F.col("all_bytes") - F.col("largest.n_bytes")).alias("rest_blocks"))
     in_main, rest = F.col("part") == F.col("main"), F.col("rest_blocks")
     own = F.when(in_main, rest + slot("pair", F.col("main_blocks"))).otherwise(slot("pair", rest))
     others = F.sequence(F.lit(0), F.when(in_main, rest).otherwise(rest + F.col("main_blocks")) - 1)
@@ -167,8 +205,8 @@ def unfinished_blocks(groups: DataFrame, ties: DataFrame) -> DataFrame:
 
 
 def exact_ties(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
-    """Ties that connect the documents of each group as their links do. ``groups``: ``doc_id``, ``group``."""
-    blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
+    """Ties that connect the documents of each group as their links do. ``groups``: ``doc_id``, ``group``, ``n_bytes``."""
+    blocks = groups.groupBy("group").agg(blocks_of(F.count("*"), F.sum("n_bytes")).alias("n"))
     # Groups grow with the corpus, so they are never broadcast to the texts.
     texts = cut_lineage(groups.join(blocks, "group").hint("merge").join(
         docs.select(F.col("doc_id").cast("long"), "text"), "doc_id"), "grouped_texts")
@@ -176,7 +214,7 @@ def exact_ties(docs: DataFrame, groups: DataFrame, width: int, percent: int) ->
     ties = cut_lineage(block_ties(texts.withColumn("block", F.explode(deals)), ["group", "block"], width, percent), "block_ties")
 
     large = texts.where("n > 1")
-    left = unfinished_blocks(large.select("doc_id", "group"), ties)
+    left = unfinished_blocks(large.select("doc_id", "group", "n_bytes"), ties)
     pairs = left.hint("merge").join(large.select("doc_id", "text"), "doc_id").withColumn("other", F.explode("others")).select(
         "group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "text")
     return ties.union(block_ties(pairs, ["group", "i", "j"], width, percent))
@@ -195,7 +233,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sketched = cut_lineage(sketches(docs, width, rows), "sketches")
     firsts = cut_lineage(sketched.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first")), "set_firsts")
     sets = cut_lineage(sketched.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "distinct_sets")
-    groups = connected_components(likely_ties(sets, percent / 100 - SLACK)).select(F.col("node").alias("doc_id"), F.col("root").alias("group"))
+    groups = connected_components(likely_ties(sets, percent)).select(F.col("node").alias("doc_id"), F.col("root").alias("group")).join(
+        sets.select("doc_id", "n_bytes"), "doc_id")
     links = connected_components(exact_ties(docs, groups, width, percent))
     return sketched.select("doc_id", "n_shingles", "set_id").join(firsts, "set_id", "left").join(
         links, F.col("first") == F.col("node"), "left").select(

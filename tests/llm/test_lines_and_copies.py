@@ -3,13 +3,14 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from playvalue.llm.components import connected_components
 from playvalue.llm.line_dedup import drop_repeated_lines
 from playvalue.llm.mixture import mix_sources
-from playvalue.llm.near_dedup import near_duplicates
+from playvalue.llm.near_dedup import REGISTERS, likely_ties, near_duplicates
 
 SPACE = " \t\n\x0b\x0c\r"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -122,3 +123,18 @@ def test_capped_sources_pass_on_what_they_cannot_take(spark):
 @pytest.mark.parametrize("operator", [drop_repeated_lines, near_duplicates, mix_sources])
 def test_an_empty_table_gives_no_rows(spark, operator):
     assert operator(table(spark, [(1, "x")]).where(F.lit(False))).count() == 0
+
+
+def test_near_copies_meet_in_a_band_of_many_other_texts(spark):
+    """Sketches made up for this test: all share one band and about a third of their registers, and some are near copies."""
+    rng = np.random.default_rng(11)
+    common = rng.integers(1, 1 << 16, REGISTERS, dtype=np.uint16)
+    fresh = lambda row, share: np.where(rng.random(REGISTERS) < share, rng.integers(1, 1 << 16, REGISTERS, dtype=np.uint16), row)
+    rows = [fresh(common, 0.67) for _ in range(400)]
+    planted = {400 + k: int(of) for k, of in enumerate(rng.choice(np.arange(1, 400), 60, replace=False))}
+    rows += [fresh(rows[of], 0.13) for of in planted.values()]
+    sets = spark.createDataFrame([(i, 100, r.astype("<u2").tobytes(), [7]) for i, r in enumerate(rows)],
+                                 "doc_id long, n_shingles long, registers binary, bands array<long>")
+    root = {r.node: r.root for r in connected_components(likely_ties(sets, 85)).collect()}
+    assert all(root[copy] == root[of] for copy, of in planted.items())
+    assert len(set(root.values())) > 50
