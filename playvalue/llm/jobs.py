@@ -58,7 +58,8 @@ def unrepeated_lines(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Judge every document by base rules and by its likeness to texts labelled as good."""
     good = table(spark, root, "labels").where("quality = 1")
-    return score_quality(table(spark, root, "documents").select("doc_id", "text"), good).drop("text")
+    judged = score_quality(table(spark, root, "documents").select("doc_id", "text"), good).drop("text")
+    return judged.select(*[c for c in judged.columns if c != "score"], "score")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +72,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document go into a mix of all sources at their target weights."""
     mixed = mix_sources(table(spark, root, "documents"))
-    return mixed.select("doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
 
 
 def near_duplicate_groups(spark: SparkSession, root: str, width: int = 3, percent: int = 85) -> DataFrame:

@@ -14,7 +14,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,8 +33,14 @@ def line_hash(line: bytes, min_chars: int) -> bytes | None:
     return blake2b(key, digest_size=16).digest()
 
 
+def row_keys() -> tuple[Column, Column]:
+    """What tells rows apart, ``doc_id`` and ``text_hash``: also those that share an id. Rows without an id get one beyond all others."""
+    text_hash = F.xxhash64("text")
+    return F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(text_hash, 2) + F.lit(1 << 62)), text_hash
+
+
 def line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
-    """One row per document and distinct line: ``high``, ``low`` (the hash), ``doc_id``, ``lines``.
+    """One row per document and distinct line: ``high``, ``low`` (the hash), ``doc_id``, ``text_hash``, ``lines``.
 
     ``lines`` holds the positions of the line in the document as 32-bit integers.
     """
@@ -42,21 +48,22 @@ def line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
         for batch in batches:
             for part in row_parts(batch, 200):
                 keys, owners, places = [], [], []
-                for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                for *row, text in zip(*(c.to_pylist() for c in part.columns), strict=True):
                     found: dict[bytes, list[int]] = {}
                     for at, line in enumerate((text or "").encode().split(b"\n")):
                         if (key := line_hash(line, min_chars)) is not None:
                             found.setdefault(key, []).append(at)
                     keys += found
-                    owners += [doc] * len(found)
+                    owners += [row] * len(found)
                     places += [np.array(p, "<u4").tobytes() for p in found.values()]
                 halves = np.frombuffer(b"".join(keys), "<i8").reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(owners, pa.int64()),
-                     pa.array(places, pa.binary())], names=["high", "low", "doc_id", "lines"])
+                    [pa.array(halves[:, 0]), pa.array(halves[:, 1]), *(pa.array([o[i] for o in owners], pa.int64()) for i in (0, 1)),
+                     pa.array(places, pa.binary())], names=["high", "low", "doc_id", "text_hash", "lines"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(
-        explode, "high long, low long, doc_id long, lines binary")
+    doc_id, text_hash = row_keys()
+    return docs.select(doc_id.alias("doc_id"), text_hash.alias("text_hash"), "text").mapInArrow(
+        explode, "high long, low long, doc_id long, text_hash long, lines binary")
 
 
 def _later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,19 +99,20 @@ def _later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def dropped_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Per document that loses lines: ``doc_id`` and ``dropped``, a list of packed positions."""
-    kinds = "high long, low long, doc_id long, lines binary, open boolean"
+    """Per document that loses lines: its keys and ``dropped``, a list of packed positions."""
+    kinds = "high long, low long, doc_id long, text_hash long, lines binary, open boolean"
+    picked = ["doc_id", "text_hash", "lines"]
     found = cut_lineage(line_hashes(docs, min_chars).repartitionByRange("high", "low", "doc_id")
                         .sortWithinPartitions("high", "low", "doc_id").mapInArrow(_later_copies, kinds), "line_copies")
     edges = found.where("open")  # at most two rows a partition
     owners = edges.groupBy("high", "low").agg(F.min("doc_id").alias("owner"))
-    late = edges.join(F.broadcast(owners), ["high", "low"]).where("doc_id > owner").select("doc_id", "lines").distinct()
-    return found.where("not open").select("doc_id", "lines").union(late).groupBy("doc_id").agg(
+    late = edges.join(F.broadcast(owners), ["high", "low"]).where("doc_id > owner").select(picked).distinct()
+    return found.where("not open").select(picked).union(late).groupBy("doc_id", "text_hash").agg(
         F.collect_list("lines").alias("dropped"))
 
 
 def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """One row per document that loses lines: ``doc_id`` and ``keep_bitmap``.
+    """One row per document that loses lines: its keys and ``keep_bitmap``.
 
     The bitmap has a bit for each line up to the last one dropped, 1 for a line that stays, packed
     and deflated; lines beyond it stay. A document without a row keeps every line.
@@ -112,14 +120,14 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             maps = []
-            for places in batch.column(1).to_pylist():
+            for places in batch.column(2).to_pylist():
                 at = np.frombuffer(b"".join(places), "<u4")
                 keep = np.ones(int(at.max()) // 8 * 8 + 8, bool)
                 keep[at] = False
                 maps.append(zlib.compress(np.packbits(keep).tobytes()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(maps, pa.binary())], names=["doc_id", "keep_bitmap"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(maps, pa.binary())], names=["doc_id", "text_hash", "keep_bitmap"])
 
-    return dropped_lines(docs, min_chars).mapInArrow(pack, "doc_id long, keep_bitmap binary")
+    return dropped_lines(docs, min_chars).mapInArrow(pack, "doc_id long, text_hash long, keep_bitmap binary")
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -128,13 +136,15 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     Lines are compared without white space at their ends and without regard to the case of A-Z;
     keys of under ``min_chars`` characters never go, nor do repeats within the first document.
     Adds ``n_lines`` and ``n_dropped`` (replacing columns of those names). A null text counts
-    as one empty line and stays null; rows without a ``doc_id`` keep all lines; rows that share
-    an id are taken as one document's.
+    as one empty line and stays null. Of rows that share an id each has lines of its own, but
+    none loses a line to another of them; exact repeats are treated alike. Rows without a ``doc_id`` come after all others, in
+    the order of a hash of their texts.
     """
-    kept = docs.drop("n_lines", "n_dropped", "keep_bitmap")
+    kept = docs.drop("n_lines", "n_dropped")
     schema = T.StructType([*kept.schema.fields, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
-    joined = kept.join(keep_bitmaps(docs, min_chars).withColumnRenamed("doc_id", "_bitmap_doc"),
-                       F.col("doc_id") == F.col("_bitmap_doc"), "left").drop("_bitmap_doc")
+    doc_id, text_hash = row_keys()
+    maps = keep_bitmaps(docs, min_chars).select(F.col("doc_id").alias("_bitmap_doc"), F.col("text_hash").alias("_bitmap_text"), F.col("keep_bitmap").alias("_bitmap"))
+    joined = kept.join(maps, (doc_id == F.col("_bitmap_doc")) & (text_hash == F.col("_bitmap_text")), "left").drop("_bitmap_doc", "_bitmap_text")
     where = kept.columns.index("text")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

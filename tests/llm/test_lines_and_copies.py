@@ -45,6 +45,16 @@ def test_lines_stay_in_their_first_document(spark):
         assert (rows[i].text or "", rows[i].n_lines, rows[i].n_dropped) == ("\n".join(kept), len(lines), len(lines) - len(kept))
 
 
+def test_rows_that_share_an_id_or_have_none_keep_their_own_lines(spark):
+    x, y, z = (f"the only line of {n}" for n in "xyz")
+    rows = [(1, x), (2, x), (2, y), (None, f"{x}\n{z}"), (None, f"{z}\nand more after it")]
+    frame = spark.createDataFrame([(i, t, "mine") for i, t in rows], "doc_id long, text string, keep_bitmap string").repartition(3)
+    found = drop_repeated_lines(frame).collect()
+    assert {r.keep_bitmap for r in found} == {"mine"}
+    assert sorted(r.text for r in found if r.doc_id) == ["", x, y]
+    assert "\n".join(r.text for r in found if not r.doc_id).count(z) == 1
+
+
 def groups(texts, width, percent):
     """Components by comparing all pairs."""
     sets = {}

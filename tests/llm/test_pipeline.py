@@ -49,7 +49,8 @@ def test_copies_without_an_id_go_too(spark):
 
 def test_all_stages_in_turn(spark, root):
     rows = corpus_pipeline.run(spark, root).collect()
-    assert rows and all(r.decoded == r.text and r.token_ids for r in rows)
+    assert sum(bool(r.token_ids) for r in rows) > 100
+    assert all(r.decoded == r.text and bool(r.token_ids) == bool(r.text) for r in rows)  # a copy can have lost all its lines
     assert {r.doc_id for r in rows} <= {None, *range(200), *range(1000, 1020)}
 
 
