@@ -18,15 +18,26 @@ from playvalue.llm.quality_rules import score_quality
 from playvalue.session import cut_lineage
 
 
+def beside_text(docs: DataFrame) -> DataFrame:
+    """The id and text of each row, and all its columns but the text in ``_row``, where no operator's columns can clash with them."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("_row"))
+
+
+def whole_rows(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows of ``beside_text`` with the columns of ``docs`` again, ``n_chars`` counted anew."""
+    own = {"text": F.col("text"), "n_chars": F.length("text")}
+    return rows.select(*[own.get(f.name, F.col("_row")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema])
+
+
 def reject_junk(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that fail the quality rules."""
     good = table(spark, root, "labels").where("quality = 1")
-    return score_quality(docs, good).where("kept").select(docs.columns)
+    return whole_rows(score_quality(beside_text(docs), good).where("kept"), docs)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep repeated lines in their first document only, and count characters anew."""
-    return drop_repeated_lines(docs).select(docs.columns).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Keep repeated lines in their first document only."""
+    return whole_rows(drop_repeated_lines(beside_text(docs)), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
