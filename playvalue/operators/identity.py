@@ -112,9 +112,9 @@ def resolve_pbp_ids(entries: DataFrame, roster: DataFrame, aliases: DataFrame) -
 
     An integer ``entity_id`` is used as is. Otherwise the name's plain key (accents
     folded, no encoding repair) is mapped through the play-by-play aliases to a master
-    key, and the season's roster player with that key gives the id; when several share
-    it the greatest id wins. Both lookups are de-duplicated first, so each entry joins to
-    at most one row.
+    key, and the roster player with that key gives the id; when several share
+    it the greatest id wins. The roster is the pull of ``roster`` (box-score rows) that the entry's
+    ``roster_at`` names. Both lookups are de-duplicated first, so each entry joins to at most one row.
     """
     trimmed = F.regexp_replace("entity_id", r"^\s+|\s+$", "")
     ent = entries.withColumn(
@@ -125,15 +125,15 @@ def resolve_pbp_ids(entries: DataFrame, roster: DataFrame, aliases: DataFrame) -
                  .select(F.col("source_key").alias("name_key"), "player_key"))
     roster_keys = plain_key_lookup(roster, "player_name").withColumnRenamed(
         "raw_name", "player_name")
-    roster_ids = (roster.select("season", "season_type", "player_id", "player_name")
+    roster_ids = (roster.select("season", "season_type", F.col("fetched_at").alias("roster_at"), "player_id", "player_name")
                   .join(roster_keys, on="player_name")
                   .where(F.col("name_key") != "")
-                  .groupBy("season", "season_type", F.col("name_key").alias("roster_key"))
+                  .groupBy("season", "season_type", "roster_at", F.col("name_key").alias("roster_key"))
                   .agg(F.max("player_id").alias("_rid")))
     # Most entries have an id; only the others are joined, so no null key gathers rows.
     known = ent.where(F.col("_eid").isNotNull()).withColumn("player_id", F.col("_eid")).withColumn("via", F.lit("entity_id"))
     out = ent.where(F.col("_eid").isNull()).join(name_keys, on="name", how="left").join(pbp_alias, on="name_key", how="left")
     out = out.withColumn("roster_key", F.coalesce("player_key", "name_key"))
-    out = out.join(roster_ids, on=["season", "season_type", "roster_key"], how="left")
+    out = out.join(roster_ids, on=["season", "season_type", "roster_at", "roster_key"], how="left")
     out = out.withColumn("player_id", F.col("_rid")).withColumn("via", F.when(F.col("_rid").isNotNull(), F.lit("name")))
     return known.select(*entries.columns, "player_id", "via").union(out.select(*entries.columns, "player_id", "via"))

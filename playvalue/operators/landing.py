@@ -2,33 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playvalue.constants import FEED_POLICY, PULL, SK
 
 
-def with_pull_policy(rows: DataFrame, min_rows: int, required_ok: bool = True) -> DataFrame:
+def has_columns(required: list[str]) -> Column:
+    """Whether the rows of a pull have all required columns: one that a file lacks is null throughout."""
+    return reduce(Column.__and__, [F.count(c) > 0 for c in required])
+
+
+def with_pull_policy(rows: DataFrame, min_rows: int, required: list[str]) -> DataFrame:
     """Distinct rows of every pull with ``policy_ok``: the required columns exist and the pull
     has at least ``min_rows`` distinct rows. Pull sizes are one row per pull, so they are broadcast back."""
     distinct = rows.dropDuplicates()
-    sizes = distinct.groupBy(*PULL).agg(F.count(F.lit(1)).alias("_n"))
-    return (distinct.join(F.broadcast(sizes), on=PULL)
-            .withColumn("policy_ok", (F.col("_n") >= min_rows) & F.lit(required_ok)).drop("_n"))
+    policy = distinct.groupBy(*PULL).agg(((F.count(F.lit(1)) >= min_rows) & has_columns(required)).alias("policy_ok"))
+    return distinct.join(F.broadcast(policy), on=PULL)
 
 
-def pull_policy(feed: str, rows: DataFrame, required_ok, seasons: DataFrame,
+def pull_policy(feed: str, rows: DataFrame, required_ok: Column, seasons: DataFrame,
                 min_rows: int | None = None, count=None) -> DataFrame:
     """One row per pull of a feed, plus a failing row for each expected season with no
-    pull. ``rows`` are the feed's countable rows (distinct rows), or rows that ``count`` sums up, such as pages with a number of entries."""
+    pull. ``rows`` are the feed's countable rows (distinct rows), or rows that ``count`` sums up, such as pages with
+    a number of entries; ``required_ok`` is an aggregate over a pull's rows."""
     min_rows = FEED_POLICY[feed][1] if min_rows is None else min_rows
-    req = required_ok if not isinstance(required_ok, bool) else None
-    aggs = [(F.count(F.lit(1)) if count is None else count).alias("n_rows")]
-    if req is not None:
-        aggs.append(F.bool_or(req).alias("required_ok"))
-    pulls = rows.groupBy(*PULL).agg(*aggs)
-    if req is None:
-        pulls = pulls.withColumn("required_ok", F.lit(bool(required_ok)))
+    pulls = rows.groupBy(*PULL).agg((F.count(F.lit(1)) if count is None else count).alias("n_rows"), required_ok.alias("required_ok"))
     pulls = pulls.withColumn("min_rows", F.lit(min_rows).cast("bigint")).withColumn(
         "n_rows", F.col("n_rows").cast("bigint"))
     absent = (seasons.select(*SK).distinct().join(pulls.select(*SK).distinct(), on=SK,

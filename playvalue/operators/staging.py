@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playvalue.constants import FEED_NAMES, PK, PLAY_STATS, PLAY_TYPES, SK, SLUGS
-from playvalue.sources.feeds import distinct_rows, earlier_pulls, latest_pull
+from playvalue.sources.feeds import distinct_rows, latest_fetch, latest_pull
 
 SOURCES = ["passing", "play_types", "pbp"]
 PASSING_VALUES = ["gp", "minutes", "ast", "ft_ast", "secondary_ast", "potential_ast",
@@ -89,9 +89,12 @@ def latest_box(box: DataFrame) -> DataFrame:
 
 
 def box_players(latest_box_rows: DataFrame) -> DataFrame:
-    """One box record per player; a player listed twice takes the row with more games."""
-    best = latest_box_rows.groupBy(*PK).agg(F.max(F.struct(
-        "gp", "minutes", "player_name", "team_abbreviation", "team_id")).alias("b"))
+    """One box record per player; of several rows that with most games counts whole, then
+    that with most minutes, then that with the alphabetically first name."""
+    order = F.struct(F.coalesce(-F.col("gp"), F.lit(1)), F.coalesce(-F.col("minutes"), F.lit(1.0)),
+                     F.col("player_name").isNull(), "player_name", "team_abbreviation", "team_id", "age")
+    best = latest_box_rows.groupBy(*PK).agg(F.min_by(F.struct(
+        "gp", "minutes", "player_name", "team_abbreviation", "team_id"), order).alias("b"))
     return best.select(*PK, "b.gp", "b.minutes", "b.player_name", "b.team_abbreviation",
                        "b.team_id")
 
@@ -112,6 +115,19 @@ def stage_players(box_latest: DataFrame, passing_latest: DataFrame,
         *PK, "player_name", "in_box", "in_passing", "in_play_types", "in_pbp")
 
 
+def rosters(payloads: DataFrame, box: DataFrame) -> DataFrame:
+    """For each play-by-play pull the box-score pull (``roster_at``) whose players its names may mean.
+
+    A season's latest pull takes the latest box pull, an earlier one the last box pull not after it. One
+    row a pull on either side; ``roster_at`` lies before all pulls where there is no such box pull.
+    """
+    pulls = payloads.select(*SK, "fetched_at").distinct().join(F.broadcast(latest_fetch(payloads)), on=SK)
+    boxes = box.select(*SK, F.col("fetched_at").alias("box_at")).distinct()
+    fits = (F.col("fetched_at") == F.col("latest_fetched_at")) | (F.col("box_at") <= F.col("fetched_at"))
+    return pulls.join(F.broadcast(boxes), on=SK, how="left").groupBy(*SK, "fetched_at").agg(
+        F.coalesce(F.max(F.when(fits, F.col("box_at"))), F.timestamp_seconds(F.lit(0))).alias("roster_at"))
+
+
 # ----- carry forward -----------------------------------------------------------------------
 def carry_forward(source: str, all_rows: DataFrame, latest_ts: DataFrame,
                   stage: DataFrame) -> DataFrame:

@@ -104,12 +104,19 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
         "_mid", "_part", "_idx", "_offset")
 
 
+def group_rank(df: DataFrame, keys: list[str], order: list[Column], name: str = "rank") -> DataFrame:
+    """1-based rank of every row within its ``keys``, however many rows a group has."""
+    placed = global_rank(df, [*map(F.asc, keys), *order], "_place")
+    firsts = placed.groupBy(*keys).agg(F.min("_place").alias("_first"))
+    return placed.join(F.broadcast(firsts), on=keys).withColumn(name, F.col("_place") - F.col("_first") + 1).drop("_place", "_first")
+
+
 def role_table(df: DataFrame, unit: str) -> DataFrame:
     base = df.select(L("Player").alias("Player"), L("Tm").alias("Tm"),
                      L("Games").alias("Games"), L("Possessions").alias("Possessions"),
                      L("player_id").alias("_pid"), *unit_columns(unit))
-    ranked = ranked_slice(base, [F.desc_nulls_last("total_pc_adj"), F.asc("Player"),
-                                 F.asc("Tm"), F.asc("_pid")])
+    ranked = global_rank(base, [F.desc_nulls_last("total_pc_adj"), F.asc("Player"),
+                                F.asc("Tm"), F.asc("_pid")])
     return ranked.select("rank", "Player", "Tm", "Games", "Possessions", *ROLE_COLUMN_ORDER)
 
 

@@ -135,8 +135,7 @@ def _land(rows: DataFrame, out_dir: str | None, report_dir: str | None) -> None:
 
 def _with_policy(spark: SparkSession, root: str, feed: str, table: str) -> DataFrame:
     columns, min_rows = landing.FEED_POLICY[feed]
-    return landing.with_pull_policy(feeds.read_table(spark, root, table), min_rows,
-                                    feeds.file_columns(spark, root, table).issuperset(columns))
+    return landing.with_pull_policy(feeds.read_table(spark, root, table), min_rows, columns)
 
 
 def land_box_scores(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -281,8 +280,8 @@ def staging_validation(m: SeasonModel, min_rows: int = 200, max_rows: int = 900,
     dup_ids = (m.box_latest.groupBy(*PK).agg(F.count(F.lit(1)).alias("n"))
                .where(F.col("n") > 1).groupBy(*SK).agg(F.count(F.lit(1)).alias("dup_ids")))
     has_pull = {
-        "passing": feeds.latest_fetch(m.passing),
-        "play_types": feeds.latest_fetch(m.play_type_rows),
+        "passing": m.passing_latest_ts,
+        "play_types": m.play_types_latest_ts,
         "pbp": m.pbp_latest_ts,
     }
     per = stage.groupBy(*SK).agg(
@@ -329,12 +328,11 @@ def check_feed_policy(spark: SparkSession, root: str) -> DataFrame:
     for feed, table in [("box", "box_scores"), ("passing", "passing_totals"),
                         ("play_types", "playtype_rows")]:
         df = feeds.read_table(spark, root, table)
-        required = feeds.file_columns(spark, root, table).issuperset(landing.FEED_POLICY[feed][0])
-        parts.append(landing.pull_policy(feed, df.dropDuplicates(), required, seasons))
+        parts.append(landing.pull_policy(feed, df.dropDuplicates(), landing.has_columns(landing.FEED_POLICY[feed][0]), seasons))
     pages = pbp.parse_pages(feeds.read_table(spark, root, "pbp_payloads"))
     sized = pages.select(*PULL, F.coalesce(F.size("entries"), F.lit(0)).alias("size"),
                          F.coalesce(_has_player_keys(), F.lit(False)).alias("_keys"))
-    parts.append(landing.pull_policy("pbp", sized, F.col("_keys"), seasons, count=F.sum(F.greatest("size", F.lit(0)))))
+    parts.append(landing.pull_policy("pbp", sized, F.bool_or("_keys"), seasons, count=F.sum(F.greatest("size", F.lit(0)))))
     return reduce(DataFrame.unionByName, parts)
 
 

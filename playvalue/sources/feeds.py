@@ -2,8 +2,8 @@
 
 Every feed row carries its pull keys (season, season_type, fetched_at). A *pull* is the
 rows of one (season, season_type, fetched_at); most jobs use each season's latest pull.
-Tables are read with explicit schemas so that drift in the landed files fails loudly and
-only the columns a job selects are read from Parquet.
+Tables are read with explicit schemas: a column that a landed file lacks is null in its rows, which
+the feed policy reports, and only the columns a job selects are read from Parquet.
 """
 
 from __future__ import annotations
@@ -73,11 +73,6 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(schema_of(table)).parquet(table_path(root, table))
 
 
-def file_columns(spark: SparkSession, root: str, table: str) -> set[str]:
-    """The columns that a landed table's files have, whatever the expected schema says."""
-    return set(spark.read.parquet(table_path(root, table)).columns)
-
-
 def latest_fetch(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Greatest fetched_at per season key: one row per (season, season_type[, ...])."""
     keys = keys or SK
@@ -97,14 +92,6 @@ def latest_pull(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
             .drop("latest_fetched_at"))
 
 
-def earlier_pulls(df: DataFrame) -> DataFrame:
-    """Rows of every pull older than its season's latest pull."""
-    latest = latest_fetch(df)
-    return (df.join(F.broadcast(latest), on=SK)
-            .where(F.col("fetched_at") < F.col("latest_fetched_at"))
-            .drop("latest_fetched_at"))
-
-
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact repeated rows count once."""
     return df.dropDuplicates()
