@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playvalue.constants import FEED_POLICY, PULL, SK
+from playvalue.constants import FEED_POLICY, PK, PULL, SK
 
 
 def has_columns(required: list[str]) -> Column:
@@ -42,3 +42,29 @@ def pull_policy(feed: str, rows: DataFrame, required_ok: Column, seasons: DataFr
     return out.select(F.lit(feed).alias("feed"), *SK, "fetched_at", "n_rows", "min_rows",
                       "required_ok",
                       (F.col("required_ok") & (F.col("n_rows") >= F.col("min_rows"))).alias("ok"))
+
+
+#: The totals that the box score shares with another feed: the other feed's column by the box score's.
+SHARED_TOTALS = {
+    "passing": {"games": ("gp", "gp"), "minutes": ("minutes", "minutes"), "ast": ("ast", "ast")},
+    "pbp": {"games": ("gp", "games_played"), "minutes": ("minutes", "minutes"), "ast": ("ast", "assists"),
+            "pts": ("pts", "points"), "tov": ("tov", "turnovers")},
+}
+#: Two totals agree if the smaller is at least this share of the larger.
+AGREEMENT = 0.8
+
+
+def reconcile_feeds(box: DataFrame, others: dict[str, DataFrame]) -> DataFrame:
+    """Each player's totals in the box score beside those of other feeds, one row per player, feed and quantity.
+
+    All frames have one row a player and season; players missing on either side are left out.
+    """
+    parts = []
+    for feed, totals in SHARED_TOTALS.items():
+        theirs = others[feed].select(*PK, F.struct(*[F.col(c).cast("double").alias(q) for q, (_, c) in totals.items()]).alias("theirs"))
+        parts.append(box.join(theirs, PK).select(*PK, F.lit(feed).alias("feed"), F.inline(F.array(*[
+            F.struct(F.lit(q).alias("quantity"), F.col(c).cast("double").alias("box_value"), F.col("theirs")[q].alias("feed_value"))
+            for q, (c, _) in totals.items()]))))
+    low, high = F.least("box_value", "feed_value"), F.greatest("box_value", "feed_value")
+    gap = F.col("feed_value") - F.col("box_value")
+    return reduce(DataFrame.union, parts).withColumns({"gap": gap, "agrees": F.when(gap.isNotNull(), low >= AGREEMENT * high)})

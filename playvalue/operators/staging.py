@@ -88,15 +88,19 @@ def latest_box(box: DataFrame) -> DataFrame:
     return distinct_rows(latest_pull(box))
 
 
+def counted_box_rows(box: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """The box-score row of each player (and pull, if ``keys`` say so) that counts, with all its columns."""
+    keys = keys or PK
+    values = [c for c in box.columns if c not in keys]
+    order = F.struct(F.coalesce(-F.col("gp"), F.lit(1)), F.coalesce(-F.col("minutes"), F.lit(1.0)),
+                     F.col("player_name").isNull(), "player_name", "team_abbreviation", "team_id", "age", "pts", "ast", "tov")
+    return box.groupBy(*keys).agg(F.min_by(F.struct(*values), order).alias("_b")).select(*keys, "_b.*")
+
+
 def box_players(latest_box_rows: DataFrame) -> DataFrame:
     """One box record per player; of several rows that with most games counts whole, then
     that with most minutes, then that with the alphabetically first name."""
-    order = F.struct(F.coalesce(-F.col("gp"), F.lit(1)), F.coalesce(-F.col("minutes"), F.lit(1.0)),
-                     F.col("player_name").isNull(), "player_name", "team_abbreviation", "team_id", "age")
-    best = latest_box_rows.groupBy(*PK).agg(F.min_by(F.struct(
-        "gp", "minutes", "player_name", "team_abbreviation", "team_id"), order).alias("b"))
-    return best.select(*PK, "b.gp", "b.minutes", "b.player_name", "b.team_abbreviation",
-                       "b.team_id")
+    return counted_box_rows(latest_box_rows).select(*PK, "gp", "minutes", "player_name", "team_abbreviation", "team_id")
 
 
 def stage_players(box_latest: DataFrame, passing_latest: DataFrame,

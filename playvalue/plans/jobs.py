@@ -14,7 +14,7 @@ from playvalue.constants import (CATEGORY_SLUGS, CONTRACT_LABELS, GROUP_LABEL,
                                  HALF_COURT_SLUGS, PK, PULL, ROLE_GROUPS, SK, UNITS)
 from playvalue.functions.exprs import is_blank
 from playvalue.operators import golden as quality_golden
-from playvalue.operators import identity, landing, model, quality, shots, staging, views
+from playvalue.operators import identity, landing, model, quality, shots, similar, staging, views
 from playvalue.operators import master as master_ops
 from playvalue.plans.season_model import SeasonModel, shared_model
 from playvalue.sources import feeds, league_pages, pbp, sinks
@@ -336,6 +336,20 @@ def check_feed_policy(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def reconcile_feeds(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
+    """Season totals of the latest box-score pull against those of the passing and play-by-play feeds.
+
+    With ``report_dir`` the share of agreeing players per season, feed and quantity is written as JSON."""
+    m = _model(spark, root)
+    passing = m.passing_latest.groupBy(*PK).agg(*[F.max(c).alias(c) for c in ("gp", "minutes", "ast")])
+    pbp_totals = m.pbp_resolved_latest.where(F.col("player_id").isNotNull()).groupBy(*PK).agg(
+        *[F.sum(F.coalesce(c, F.lit(0))).alias(c) for c in ("games_played", "minutes", "assists", "points", "turnovers")])
+    out = landing.reconcile_feeds(staging.counted_box_rows(m.box_latest), {"passing": passing, "pbp": pbp_totals})
+    if report_dir:
+        sinks.write_json(out.groupBy(*SK, "feed", "quantity").agg(F.avg(F.col("agrees").cast("double")).alias("share")), report_dir)
+    return out
+
+
 def consolidate_stints(spark: SparkSession, root: str) -> DataFrame:
     """Traded players' stints merged into one row per player and play type (latest pull)."""
     m = _model(spark, root)
@@ -399,11 +413,11 @@ def build_stage_season(spark: SparkSession, root: str, out_dir: str | None = Non
     return out
 
 
-def stage_snapshot(m: SeasonModel) -> DataFrame:
+def stage_snapshot(m: SeasonModel, checks: DataFrame | None = None) -> DataFrame:
     """The validated staging snapshot: one row per stage player with box, passing and
     play-by-play values, carry-forward flags, play types used and the season's league
-    parameters. Seasons failing validation are marked."""
-    checks = staging_validation(m)
+    parameters. Seasons failing validation (``checks``, by default with its usual limits) are marked."""
+    checks = staging_validation(m) if checks is None else checks
     season_ok = checks.groupBy(*SK).agg(F.bool_and("ok").alias("season_ok"))
     n_types = m.play_types_staged.groupBy(*PK).agg(
         F.count(F.lit(1)).alias("n_play_types"),
@@ -783,6 +797,11 @@ def compare_to_golden(spark: SparkSession, root: str, tolerance: float = 0.5, to
     return quality_golden.compare(_lt(spark, root), covered, feeds.read_table(spark, root, "golden_exports"), tolerance, top)
 
 
+def similar_players(spark: SparkSession, root: str) -> DataFrame:
+    """The ten players of the same season with the most similar mix of roles, for every qualified player-season."""
+    return similar.nearest_mixes(similar.role_mixes(_lt(spark, root)))
+
+
 def team_season_totals(spark: SparkSession, root: str) -> DataFrame:
     """Each team's points responsible for, plays and points created by role and season."""
     return views.team_season_totals(_lt(spark, root))

@@ -20,7 +20,7 @@ def day(n):
 
 
 def write(spark, folder, name, rows):
-    schema = feeds.schema_of(name)
+    schema = feeds.schema_of(name.removesuffix("_2"))
     spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema).write.parquet(f"{folder}/{name}.parquet")
 
 
@@ -56,13 +56,15 @@ def test_staged_rows_add_only_carried_players(spark):
 def test_feed_policy_reports_missing_columns_and_unreadable_pulls(spark, tmp_path):
     pull = {"season": SEASON[0], "season_type": SEASON[1], "fetched_at": day(1)}
     for name in ("passing_totals", "playtype_rows", "league_pages", "shot_tracking"):
-        write(spark, tmp_path, name, [pull])
+        write(spark, tmp_path, name, [pull | {"player_id": 1}])
+    write(spark, tmp_path, "box_scores_2", [pull | {"player_id": 1, "fetched_at": day(3)}])
     spark.createDataFrame([(*SEASON, day(1), 5)], "season string, season_type string, fetched_at timestamp, gp long").write.parquet(f"{tmp_path}/box_scores.parquet")
     good = json.dumps({"multi_row_table_data": [{"EntityId": None, "Name": "A"}]})
     write(spark, tmp_path, "pbp_payloads", [pull | {"payload_id": 1, "page_no": 1, "payload": good},
                                             pull | {"payload_id": 2, "page_no": 1, "payload": "{", "fetched_at": day(2)}])
     policy = {(r.feed, r.fetched_at): (r.n_rows, r.required_ok) for r in jobs.check_feed_policy(spark, str(tmp_path)).collect()}
-    assert policy[("box", day(1))] == (1, False)
+    assert policy[("box", day(1))] == (1, False)  # its file has no player_id
+    assert policy[("box", day(3))] == (1, True)  # a later file has it
     assert policy[("passing", day(1))] == (1, True)
     assert policy[("pbp", day(1))] == (1, True)
     assert policy[("pbp", day(2))] == (0, False)

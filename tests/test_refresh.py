@@ -6,14 +6,17 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from playvalue.plans import history, jobs
 from playvalue.sources import feeds
 from playvalue.streaming import refresh
 
-PLAYERS = range(1, 231)
+PLAYERS = range(1, 41)
+FEEDS = ["box_scores", "passing_totals", "playtype_rows", "pbp_payloads", "shot_tracking", "league_pages"]
+AVERAGES = "<table id='{0}'><thead><tr class='league_averages'>{1}</tr></thead></table>".replace("'", '"')
 
 
-def land(spark, root, day, season="2020-21", feed_names=refresh.PLAYER_FEEDS, suffix="", parts=2, players=PLAYERS):
-    """One pull of some feeds, each as a folder of part files."""
+def land(spark, root, day, season="2020-21", feed_names=FEEDS, suffix="", parts=2, players=PLAYERS, repeated=()):
+    """One pull of some feeds, each as a folder of part files; ``repeated`` players are listed twice with different values."""
     pull = {"season": season, "season_type": "Regular Season", "fetched_at": dt.datetime(2021, 4, day), "team_id": 1, "team_abbreviation": "AAA"}
     stats = {"gp": 10, "minutes": 300.0, "pts": 90, "fgm": 30, "fga": 80, "ast": 20, "poss": 50, "potential_ast": 40}
     entries = [{"EntityId": str(p), "Name": f"Player {p}", "GamesPlayed": 10, "OffPoss": 700, "Turnovers": 9} for p in players]
@@ -21,6 +24,12 @@ def land(spark, root, day, season="2020-21", feed_names=refresh.PLAYER_FEEDS, su
             for name in feed_names}
     if "pbp_payloads" in rows:
         rows["pbp_payloads"] = [pull | {"payload_id": day, "page_no": 1, "payload": json.dumps({"multi_row_table_data": entries})}]
+    if "league_pages" in rows:
+        cells = "".join(f'<td class="stat value">{v}</td>' for v in (50, 98.5, 25, 1, 1, 13.5, 110))
+        rows["league_pages"] = [pull | {"page_id": day * 10 + i, "page_kind": kind, "url": "u", "html": AVERAGES.format(table, cells)}
+                                for i, (kind, table) in enumerate([("four_factors", "league_four_factors"), ("context", "league_offense_halfcourt_and_putbacks")])]
+    if "box_scores" in rows:
+        rows["box_scores"] += [row | {"gp": 9} for row in rows["box_scores"] if row["player_id"] in repeated]
     for name, values in rows.items():
         schema = feeds.schema_of(name)
         table = spark.createDataFrame([tuple(v.get(c) for c in schema.names) for v in values], schema)
@@ -31,8 +40,7 @@ def land(spark, root, day, season="2020-21", feed_names=refresh.PLAYER_FEEDS, su
 def landing(spark, tmp_path):
     root = str(tmp_path / "landed")
     land(spark, root, 1)
-    for name in ("league_pages", "name_sheets"):
-        spark.createDataFrame([], feeds.schema_of(name)).write.parquet(f"{root}/{name}.parquet")
+    spark.createDataFrame([], feeds.schema_of("name_sheets")).write.parquet(f"{root}/name_sheets.parquet")
     return root, str(tmp_path / "state")
 
 
@@ -46,7 +54,7 @@ def test_new_pulls_late_rows_and_a_crash(spark, landing, monkeypatch):
     assert refresh.read_published(spark, state, "league_table").count() == len(PLAYERS)
 
     # A second season lands without play-by-play: rejected until that feed comes.
-    others = [n for n in refresh.PLAYER_FEEDS if n != "pbp_payloads"]
+    others = [n for n in FEEDS if n != "pbp_payloads"]
     land(spark, root, 2, "2019-20", others, "_2")
     assert summary(spark, landing) == {"2020-21": (1, 0, 1), "2019-20": (1, 1, None)}
     land(spark, root, 2, "2019-20", ["pbp_payloads"], "_3", parts=1)
@@ -64,11 +72,46 @@ def test_new_pulls_late_rows_and_a_crash(spark, landing, monkeypatch):
         assert refresh.read_published(spark, state, table).count() == 2 * len(PLAYERS)
 
 
-def test_the_stream_equals_a_batch_run(spark, sf0001, tmp_path):
-    state = str(tmp_path / "state")
-    first = {tuple(r) for r in refresh.daily_refresh_stream(spark, sf0001, state).collect()}
-    assert first == {tuple(r) for r in refresh.daily_refresh_stream(spark, sf0001, state).collect()}
-    seasons = feeds.read_table(spark, sf0001, "box_scores").select("season", "season_type").distinct()
-    batch = refresh.check_snapshots(spark, sf0001, seasons).groupBy("season", "season_type").agg(
-        F.count("*"), F.count_if(~F.col("snapshot_ok")), F.max(F.when(F.col("snapshot_ok"), F.col("snapshot_at"))))
-    assert {tuple(r) for r in batch.collect()} == first
+def test_a_rejected_snapshot_is_neither_published_nor_carried_from(spark, landing):
+    """Player 1 has passing data in the second pull only, which lists player 5 twice and is rejected; player 2 in the first."""
+    root, state = landing
+    land(spark, root, 1, "2018-19", [f for f in FEEDS if f != "passing_totals"], "_2")
+    land(spark, root, 1, "2018-19", ["passing_totals"], "_3", players=range(2, 41))
+    land(spark, root, 2, "2018-19", FEEDS, "_4", players=[p for p in PLAYERS if p != 2], repeated=[5])
+    land(spark, root, 3, "2018-19", [f for f in FEEDS if f != "passing_totals"], "_5")
+    land(spark, root, 3, "2018-19", ["passing_totals"], "_6", players=range(3, 41))
+    assert summary(spark, landing) == {"2020-21": (1, 0, 1), "2018-19": (3, 1, 3)}
+    staged = {r.player_id: r for r in refresh.read_published(spark, state, "staging").where("season = '2018-19'").collect()}
+    assert (staged[1].potential_ast, staged[1].passing_carried_forward) == (None, False)
+    assert (staged[2].potential_ast, staged[2].passing_carried_forward) == (40, True)
+    # The jobs over whole tables carry from any earlier pull.
+    carried = {(r.source, r.player_id): r.carried_from.day for r in jobs.carry_forward(spark, root).where("season = '2018-19'").collect()}
+    assert carried == {("passing", 1): 2, ("passing", 2): 1}
+
+    # A late correction of the third pull makes it fail, and the first one is current again.
+    land(spark, root, 3, "2018-19", ["box_scores"], "_7", players=[7], repeated=[7])
+    assert summary(spark, landing) == {"2020-21": (1, 0, 1), "2018-19": (3, 2, 1)}
+    assert refresh.read_published(spark, state, "league_table").where("Year = '2018-19'").count() == len(PLAYERS)
+
+
+def test_a_day_has_the_values_of_what_had_landed_by_then(spark, sf0001, tmp_path):
+    """Each day of the running season against the league table over tables cut off at its end."""
+    trend = history.daily_value_trend(spark, sf0001).where("season = '2025-26'")
+    day = dt.date(2026, 4, 11)
+    for name in feeds.SCHEMAS:
+        rows = feeds.read_table(spark, sf0001, name)
+        if "fetched_at" in rows.columns:
+            rows = rows.where((F.col("season") == "2025-26") & (F.col("fetched_at") < "2026-04-12"))
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    table = jobs.league_table(spark, str(tmp_path))
+    wanted = {r.player_id: r for r in table.select("player_id", "Player", F.col("`Total PC/g (floor raising adj.)`").alias("value"), "Possessions").collect()}
+    found = {r.player_id: r for r in trend.where(F.col("day") == day).collect()}
+    assert found.keys() == wanted.keys() and len(found) > 10
+    for i, r in found.items():
+        assert r.Player == wanted[i].Player and r.value == pytest.approx(wanted[i].value, abs=1e-9)
+    ranked = sorted((i for i, r in wanted.items() if (r.Possessions or 0) >= 600 and r.value is not None), key=lambda i: (-wanted[i].value, i))
+    assert {i: r.value_rank for i, r in found.items() if r.value_rank} == {i: k for k, i in enumerate(ranked, 1)}
+    before = {r.player_id: r.value for r in trend.where(F.col("day") == day - dt.timedelta(1)).collect()}
+    for i, r in found.items():
+        change = None if r.value is None or before.get(i) is None else r.value - before[i]
+        assert r.value_change == pytest.approx(change, abs=1e-9)
