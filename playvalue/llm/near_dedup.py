@@ -6,8 +6,8 @@
 2. Bands of registers bring likely neighbours together. In each band some texts lead, and the others
    are tied to those that they are not far from, by the similarity estimated from the registers less
    chance collisions. Leaders, and texts as near to one as linked texts are, then leave the band: what
-   is linked to them is near enough to the same leader to be tied to it, too. The rest of the band goes
-   on with new leaders until none is left. So the connected groups of the ties hold every link between
+   is linked to them is near enough to the same leader to be tied to it, too. Texts not tied to the first
+   leader go on, with new leaders from among them, until none is left. So the connected groups of the ties hold every link between
    texts that share a band.
 3. Full sets are compared exactly within blocks. A group of one block is settled by that. The
    texts of a larger one are dealt into blocks twice; as the blocks of the two deals overlap,
@@ -89,24 +89,28 @@ def sketches(docs: DataFrame, width: int, rows: int) -> DataFrame:
 
 
 def led_members(members: DataFrame, leaders: int) -> DataFrame:
-    """Each document ``a`` of a ``band`` beside every leader ``b`` of it, and whether it ``leads`` itself.
+    """Each document ``a`` of a ``band`` beside every leader ``b`` of it, whether it ``leads`` itself, and ``joined`` as given.
 
-    The smallest id leads, and so many others on average, picked by hash. Bands of one document are left out.
+    Only documents that have not ``joined`` the band's first leader can lead: the smallest id, and so many others on average,
+    picked by hash. Bands without a leader, or with nothing else, are left out.
     """
-    bands = members.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    placed = members.join(bands, "band")
-    lot = F.pmod(F.xxhash64("doc_id", "band", F.lit(leaders)), F.col("n"))
-    marked = placed.select("band", "doc_id", ((F.col("doc_id") == F.col("first")) | (lot < leaders - 1)).alias("leads"), "first")
+    free = ~F.col("joined")
+    bands = members.groupBy("band").agg(
+        F.min(F.when(free, F.col("doc_id"))).alias("first"), F.count_if(free).alias("free"), F.count("*").alias("n")).where("free > 0 and n > 1")
+    lot = F.pmod(F.xxhash64("doc_id", "band", F.lit(leaders)), F.col("free"))
+    leads = free & ((F.col("doc_id") == F.col("first")) | (lot < leaders - 1))
+    marked = members.join(bands, "band").select("band", "doc_id", "joined", leads.alias("leads"), "first")
     if leaders == 1:
-        return marked.where("not leads").select("band", F.col("doc_id").alias("a"), F.col("first").alias("b"), "leads")
+        return marked.where("doc_id != first").select("band", F.col("doc_id").alias("a"), F.col("first").alias("b"), "leads", "joined")
     return marked.join(marked.where("leads").select("band", F.col("doc_id").alias("b")), "band").where("doc_id != b").select(
-        "band", F.col("doc_id").alias("a"), "b", "leads")
+        "band", F.col("doc_id").alias("a"), "b", "leads", "joined")
 
 
 def likely_ties(sets: DataFrame, percent: int) -> DataFrame:
     """Ties ``a``, ``b`` whose connected groups hold all texts linked at ``percent`` that share a band.
 
-    A band takes about as many rounds as the logarithm of the number of groups of near copies in it.
+    A band is done once all its texts have joined its first leader or left. Otherwise it takes about as many rounds as
+    the logarithm of the number of groups of near copies in it.
     """
     linked = 1 - percent / 100  # the greatest distance of linked texts
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("registers").alias(f"{name}_r"), F.col("n_shingles").alias(f"{name}_n"))
@@ -119,7 +123,7 @@ def likely_ties(sets: DataFrame, percent: int) -> DataFrame:
                 close = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(distance <= linked)], names=["a", "b", "leaves"])
                 yield close.filter(pa.array(distance <= 2 * linked + SLACK))
 
-    members, ties, leaders = sets.select("doc_id", F.explode("bands").alias("band")), [], 1
+    members, ties, leaders = sets.select("doc_id", F.explode("bands").alias("band"), F.lit(False).alias("joined")), [], 1
     while True:
         led = cut_lineage(led_members(members, leaders), "led_members")
         if led.isEmpty():
@@ -127,9 +131,10 @@ def likely_ties(sets: DataFrame, percent: int) -> DataFrame:
         pairs = led.select("a", "b").distinct()
         close = cut_lineage(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(near, "a long, b long, leaves boolean"), "close_pairs")
         ties.append(close.select("a", "b"))
-        gone = led.join(close.where("leaves"), ["a", "b"], "left").groupBy("band", "a").agg(
-            F.bool_or(F.col("leads") | F.col("leaves").isNotNull()).alias("gone"))
-        members, leaders = gone.where("not gone").select(F.col("a").alias("doc_id"), "band"), 2 * leaders
+        now = led.join(close, ["a", "b"], "left").groupBy("band", "a").agg(
+            F.bool_or(F.col("leads") | F.coalesce("leaves", F.lit(False))).alias("gone"),
+            F.bool_or(F.col("joined") | (F.col("leaves").isNotNull() & F.lit(leaders == 1))).alias("joined"))
+        members, leaders = now.where("not gone").select(F.col("a").alias("doc_id"), "band", "joined"), 4 * leaders
 
 
 def linked_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
