@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from playvalue.constants import (CATEGORY_SLUGS, CONTRACT_LABELS, GROUP_LABEL,
                                  HALF_COURT_SLUGS, PK, PULL, ROLE_GROUPS, SK, UNITS)
 from playvalue.functions.exprs import is_blank
+from playvalue.functions.names import cleaned
 from playvalue.operators import golden as quality_golden
-from playvalue.operators import identity, landing, model, quality, shots, similar, staging, views
+from playvalue.operators import identity, landing, model, quality, shots, similar, spelling, staging, views
 from playvalue.operators import master as master_ops
 from playvalue.plans.season_model import SeasonModel, shared_model
+from playvalue.session import cut_lineage
 from playvalue.sources import feeds, league_pages, pbp, sinks
 
 
@@ -122,6 +124,22 @@ def unresolved_names(spark: SparkSession, root: str) -> DataFrame:
             .select(*SK, "name").distinct())
 
 
+def suggest_name_aliases(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Known players of close spelling for every feed name that no alias covers; written as CSV for review with ``out_dir``."""
+    m = _model(spark, root)
+    box = unmapped_names(spark, root).select(F.col("player_name").alias("name"), F.lit(True).alias("in_box"), F.lit(False).alias("in_pbp"))
+    pbp = unresolved_names(spark, root).select("name", F.lit(False).alias("in_box"), F.lit(True).alias("in_pbp"))
+    names = box.union(pbp).groupBy("name").agg(F.bool_or("in_box").alias("in_box"), F.bool_or("in_pbp").alias("in_pbp"))
+    names = names.select("*", cleaned("name")["match_key"].alias("source_key"),
+                         cleaned(F.regexp_replace("name", r"\([^()]*\)", ""))["match_key"].alias("compared_key")).where("source_key != ''")
+    names = cut_lineage(names.join(m.aliases, "source_key", "left_anti"), "unknown_names")
+    out = spelling.suggest_players(names, m.aliases).select(
+        "name", "position", "in_box", "in_pbp", "compared_key", "player_key", "matched_key", "similarity")
+    if out_dir:
+        sinks.write_csv(out, f"{out_dir}/suggested_aliases", order=("name", "position"))
+    return out
+
+
 # ===== landing ===================================================================================
 def _land(rows: DataFrame, out_dir: str | None, report_dir: str | None) -> None:
     """Write the pulls that pass the feed policy; report the ones that fail."""
