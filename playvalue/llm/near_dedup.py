@@ -37,6 +37,8 @@ REGISTERS, MANTISSA_BITS = 256, 10
 SLACK = 0.2
 #: Documents in a block, and their bytes; at most two blocks are compared in one task.
 BLOCK, BLOCK_BYTES = 256, 1 << 23
+#: Bits of the table that tells which texts may be in a group; it is 8 MB at most, whatever the number of texts.
+MARKS = 1 << 26
 
 _SEEDS = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64))
 _FLIPS = (_SEEDS[:REGISTERS] >> np.uint64(32)).astype(np.uint32)
@@ -209,12 +211,27 @@ def unfinished_blocks(groups: DataFrame, ties: DataFrame) -> DataFrame:
         "doc_id", "group", "own", F.filter(others, lambda j: j != F.col("own")).alias("others"))
 
 
+def likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with a ``doc_id`` of ``ids``, and some others whose ids share their mark.
+
+    Each id marks a bit at its hash. As the table of bits has a fixed size, it can be sent to all tasks, and texts without a
+    mark need no shuffle. The more ids there are, the more other texts pass, so an exact join has to follow.
+    """
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)) + 1
+    marked = ids.select(mark.alias("mark")).withColumn("slice", F.bitmap_bucket_number("mark")).repartition("slice")
+    bits = marked.groupBy("slice").agg(F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"))
+    at = F.bitmap_bit_position(mark)
+    byte = F.conv(F.hex(F.col("bits").substr((F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return docs.withColumn("slice", F.bitmap_bucket_number(mark)).join(F.broadcast(bits), "slice").where(
+        F.getbit(byte, (at % 8).cast("int")) == 1).select(docs.columns)
+
+
 def exact_ties(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
     """Ties that connect the documents of each group as their links do. ``groups``: ``doc_id``, ``group``, ``n_bytes``."""
     blocks = groups.groupBy("group").agg(blocks_of(F.count("*"), F.sum("n_bytes")).alias("n"))
     # Groups grow with the corpus, so they are never broadcast to the texts.
     texts = cut_lineage(groups.join(blocks, "group").hint("merge").join(
-        docs.select(F.col("doc_id").cast("long"), "text"), "doc_id"), "grouped_texts")
+        likely_among(docs.select(F.col("doc_id").cast("long"), "text"), groups), "doc_id"), "grouped_texts")
     deals = F.when(F.col("n") == 1, F.array(F.lit(0))).otherwise(F.array(slot("first", F.col("n")), F.col("n") + slot("second", F.col("n"))))
     ties = cut_lineage(block_ties(texts.withColumn("block", F.explode(deals)), ["group", "block"], width, percent), "block_ties")
 
@@ -238,8 +255,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sketched = cut_lineage(sketches(docs, width, rows), "sketches")
     firsts = cut_lineage(sketched.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first")), "set_firsts")
     sets = cut_lineage(sketched.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "distinct_sets")
-    groups = connected_components(likely_ties(sets, percent)).select(F.col("node").alias("doc_id"), F.col("root").alias("group")).join(
-        sets.select("doc_id", "n_bytes"), "doc_id")
+    groups = cut_lineage(connected_components(likely_ties(sets, percent)).select(F.col("node").alias("doc_id"), F.col("root").alias("group")).join(
+        sets.select("doc_id", "n_bytes"), "doc_id"), "groups")
     links = connected_components(exact_ties(docs, groups, width, percent))
     return sketched.select("doc_id", "n_shingles", "set_id").join(firsts, "set_id", "left").join(
         links, F.col("first") == F.col("node"), "left").select(

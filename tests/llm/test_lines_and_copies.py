@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playvalue.llm import near_dedup
 from playvalue.llm.components import connected_components
 from playvalue.llm.line_dedup import drop_repeated_lines
 from playvalue.llm.mixture import mix_sources
@@ -148,3 +149,14 @@ def test_near_copies_meet_in_a_band_of_many_other_texts(spark):
     root = {r.node: r.root for r in connected_components(likely_ties(sets, 85)).collect()}
     assert all(root[copy] == root[of] for copy, of in planted.items())
     assert len(set(root.values())) > 50
+
+
+def test_marks_let_every_asked_text_pass(spark, monkeypatch):
+    docs = spark.range(-50, 3000).selectExpr("id as doc_id", "'t' as text")
+    ids = docs.where("doc_id % 7 = 0").select("doc_id")
+    asked = {r.doc_id for r in ids.collect()}
+    assert {r.doc_id for r in near_dedup.likely_among(docs, ids).collect()} == asked
+    monkeypatch.setattr(near_dedup, "MARKS", 40_000)  # some ids share their mark
+    found = [r.doc_id for r in near_dedup.likely_among(docs, ids).collect()]
+    assert len(found) == len(set(found)) and asked < set(found) and len(found) < 600
+    assert near_dedup.likely_among(docs, ids.where("false")).count() == 0
