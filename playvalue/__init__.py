@@ -13,4 +13,4 @@ Layout:
     streaming/  the incremental daily refresh as a Structured Streaming job
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -775,7 +775,9 @@ def master_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_structure(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_structure(_lt(spark, root))
+    """Check each season's published table as it is stored."""
+    from playvalue.plans.published import league_table_folder, stored_seasons
+    return quality.check_structure(*stored_seasons(spark, league_table_folder(spark, root)))
 
 
 def check_identities(spark: SparkSession, root: str) -> DataFrame:
