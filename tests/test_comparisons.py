@@ -30,6 +30,19 @@ def test_nearest_mixes_equal_all_pairs(spark):
         assert [j for _, j in found[season, i]] == [j for _, j in near]
 
 
+def test_rows_compared_grow_with_the_mixes_not_their_pairs(spark):
+    """Random mixes, made up for this test."""
+    import random
+    rng = random.Random(5)
+    rows = []
+    for i in range(4000):
+        parts = [rng.random() for _ in range(5)]
+        rows.append(("a", "R", i, [p / sum(parts) for p in parts]))
+    places, found = similar.near_mixes(spark.createDataFrame(rows, f"{SK}, player_id long, mix array<double>"), 10)
+    assert places.count() == 4000
+    assert 11 * 4000 <= found.count() < 100 * 4000
+
+
 def test_lines_add_up_to_the_totals(spark, sf001):
     lines = history.daily_lines(spark, sf001).groupBy("season", "season_type", "player_id").agg(
         F.sum("pts").alias("pts"), F.min("since").alias("first"), F.max("fetched_at").alias("last")).collect()
