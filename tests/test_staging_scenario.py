@@ -6,6 +6,7 @@ import json
 import pytest
 from pyspark.sql import Row
 
+from playvalue.operators import staging
 from playvalue.plans import jobs
 from playvalue.sources.feeds import schema_of
 
@@ -94,3 +95,14 @@ def test_resolved_by_name_and_report_adds_up(spark, landed):
     assert report["passing"].missing_ids == [2, 3] and report["passing"].carried_ids == [2, 3]
     assert report["play_types"].not_found_ids == [3]
     assert report["pbp"].missing_count == 0
+
+
+def test_stints_count_repeats_once_and_are_shuffled_once(spark):
+    """Rows made up for this test: a repeat, and two that differ only in which of two rates is known."""
+    schema = schema_of("playtype_rows")
+    known = {"player_id": 1, "season": "2020-21", "season_type": "Playoffs", "play_type": "Cut", "team_abbreviation": "BOS", "gp": 2, "poss": 10, "pts": 7}
+    rows = [known, known, known | {"fg_pct": 0.5}, known | {"efg_pct": 0.5}]
+    landed = spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)
+    merged = staging.consolidate_stints(staging.distinct_stints(landed))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert [(r.n_stints, r.poss, r.pts, r.ppp) for r in merged.collect()] == [(3, 30, 21, 0.7)]
