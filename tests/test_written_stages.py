@@ -20,4 +20,5 @@ def test_league_table_writes_no_wide_rows_between_steps(spark, sf0001, monkeypat
     stages = written_columns(monkeypatch, SeasonModel, "_cut")
     model = SeasonModel(spark, sf0001)
     assert model.league_table.columns
-    assert stages and not any("iso_fgm" in columns or "scoring_plays" in columns for columns in stages)
+    assert stages and not any("g_total_pc" in columns for columns in stages)
+    assert not any("iso_fgm" in columns or "scoring_plays" in columns for columns in stages)
