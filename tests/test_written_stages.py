@@ -1,6 +1,14 @@
 """What jobs write on their way: wide tables are written once, as results, not again between the steps."""
 
+import pyarrow.parquet as pq
+
 from playvalue.plans.season_model import SeasonModel
+from playvalue.session import cut_lineage
+
+
+def test_wide_tables_hold_no_dictionaries(spark):
+    file = cut_lineage(spark.range(100).selectExpr("rand(1) AS value"), "numbers", wide=True).inputFiles()[0]
+    assert not pq.ParquetFile(file.removeprefix("file://")).metadata.row_group(0).column(0).has_dictionary_page
 
 
 def written_columns(monkeypatch, module_or_class, name):
