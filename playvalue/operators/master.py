@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,34 +14,24 @@ from playvalue.session import cut_lineage
 MASTER_KEY = ["Player", "Year", "Season type", "Tm"]
 
 
-def _all_blank(df: DataFrame, columns: list[str]):
-    """Every listed column is NULL, or (text columns) empty or white space only."""
-    text = {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}
-    blanks = [(L(c).isNull() | L(c).rlike(r"^[\s\p{Z}]*$")) if c in text else L(c).isNull()
-              for c in columns]
-    return reduce(lambda a, b: a & b, blanks)
-
-
 def build_master(lt: DataFrame, aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Returns (master, rejected seasons).
 
-    Per season table: drop blank rows and rows without a player, rename players to their
+    Per season table: drop rows without a player, wholly blank ones among them, rename players to their
     canonical name, and reject the whole season table when a key repeats inside it. The
     surviving tables are stacked; a key repeated across tables keeps the later table's row
     (a per-key maximum of the table order joined back, not a sort of the whole master).
     """
-    rows = lt.where(~_all_blank(lt, CONTRACT_LABELS)).where(
-        ~(L("Player").isNull() | L("Player").rlike(r"^[\s\p{Z}]*$")))
-    # Names are settled among themselves, so that the wide rows are joined only once for them.
+    rows = lt.where(~(L("Player").isNull() | L("Player").rlike(r"^[\s\p{Z}]*$")))
+    # Names are settled among themselves and written once. The wide rows are not: what follows reads only their keys,
+    # and so does a job that only counts the master's rows.
     canon = canonical_by_key(aliases).select(F.col("source_key").alias("match_key"), "canonical_name")
-    names = name_lookup(rows, "Player").join(canon, on="match_key", how="left").select(
-        F.col("raw_name").alias("_raw"), F.coalesce("canonical_name", "clean_name").alias("_name"))
+    names = cut_lineage(name_lookup(rows, "Player").join(canon, on="match_key", how="left").select(
+        F.col("raw_name").alias("_raw"), F.coalesce("canonical_name", "clean_name").alias("_name")), "master_names")
     rows = (rows.join(names, L("Player") == F.col("_raw"), "left")
             .withColumn("Player", F.coalesce("_name", L("Player"))).drop("_raw", "_name"))
     rows = rows.withColumn("source_season", L("Year")).withColumn(
         "_table", F.struct(L("Year"), L("Season type")))
-    # Renamed rows feed three aggregates and a join: write them once.
-    rows = cut_lineage(rows, "master_rows")
     dup = (rows.groupBy("_table", *[L(k).alias(k) for k in MASTER_KEY])
            .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1))
     # One row per rejected season table (bounded by the number of seasons).

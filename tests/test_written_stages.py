@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 
+from playvalue.operators import master
 from playvalue.plans.season_model import SeasonModel
 from playvalue.session import cut_lineage
 
@@ -24,9 +25,14 @@ def written_columns(monkeypatch, module_or_class, name):
     return written
 
 
-def test_league_table_writes_no_wide_rows_between_steps(spark, sf0001, monkeypatch):
+def test_league_table_and_master_write_no_wide_rows_between_steps(spark, sf0001, monkeypatch):
     stages = written_columns(monkeypatch, SeasonModel, "_cut")
     model = SeasonModel(spark, sf0001)
-    assert model.league_table.columns
+    table = model.league_table
     assert stages and not any("g_total_pc" in columns for columns in stages)
     assert not any("iso_fgm" in columns or "scoring_plays" in columns for columns in stages)
+
+    tables = written_columns(monkeypatch, master, "cut_lineage")
+    rows, _ = master.build_master(table, model.aliases)
+    assert tables == [["_raw", "_name"]]
+    assert len(rows.columns) == len(table.columns) + 1
