@@ -13,7 +13,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +28,11 @@ from playvalue.llm.text import row_parts
 #: Pieces remembered by a task, and the longest that is.
 CACHE_PIECES, CACHE_CHARS = 800_000, 64
 LETTERS, DIGITS = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾"
-#: The split pattern of such tokenizers, for the characters that USUAL texts have.
-PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{DIGITS}]|[^\t-\r \xa0{LETTERS}{DIGITS}]+")
+#: The split pattern of such tokenizers, for the characters that usual texts have. The commonest pieces come first.
+PIECES = re.compile(rf"[{LETTERS}]+|'(?:[stmd]|re|ve|ll)|[{DIGITS}]|[^\t-\r \xa0{LETTERS}{DIGITS}]+")
 #: What takes a text out of the short way: characters beyond Latin letters and punctuation, which
 #: may combine or change with their neighbours, and the start of a special token.
-UNUSUAL = re.compile("[^\t-\r -~\xa0-\u012f\u0131-\u024f\u2010-\u2027\u2030-\u205e]|<\\|")
+UNUSUAL, SPECIAL = re.compile("[^\t-\r -~\xa0-\u012f\u0131-\u024f\u2010-\u2027\u2030-\u205e]"), "<|"
 NO_ID = np.iinfo(np.int64).min
 
 
@@ -67,8 +67,8 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.pieces) > CACHE_PIECES:
             self.pieces = {}
-        split = [None if UNUSUAL.search(t) else PIECES.findall(t.lower()) for t in texts]
-        new = set().union(*filter(None, split)).difference(self.pieces)
+        split = [None if SPECIAL in t or UNUSUAL.search(t) else PIECES.findall(t.lower()) for t in texts]
+        new = set(filterfalse(self.pieces.__contains__, chain.from_iterable(filter(None, split))))
         self.learn_pieces(sorted(new))
         look_up = self.pieces.__getitem__
         ids = [self.whole(t) if pieces is None else b"".join(map(look_up, pieces)) for t, pieces in zip(texts, split, strict=True)]
