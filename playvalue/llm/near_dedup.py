@@ -115,7 +115,7 @@ def likely_ties(sets: DataFrame, percent: int) -> DataFrame:
     the logarithm of the number of groups of near copies in it.
     """
     linked = 1 - percent / 100  # the greatest distance of linked texts
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("registers").alias(f"{name}_r"), F.col("n_shingles").alias(f"{name}_n"))
+    side = lambda name: beside.select(F.col("doc_id").alias(name), F.col("registers").alias(f"{name}_r"), F.col("n_shingles").alias(f"{name}_n"))
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,6 +130,9 @@ def likely_ties(sets: DataFrame, percent: int) -> DataFrame:
         led = cut_lineage(led_members(members, leaders), "led_members")
         if led.isEmpty():
             return reduce(DataFrame.union, ties, led.select("a", "b"))
+        if leaders == 1:  # later rounds are about some of these documents, mostly few of the corpus
+            ids = led.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+            beside = cut_lineage(likely_among(sets.select("doc_id", "registers", "n_shingles"), ids), "sets_beside_others")
         pairs = led.select("a", "b").distinct()
         close = cut_lineage(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(near, "a long, b long, leaves boolean"), "close_pairs")
         ties.append(close.select("a", "b"))
@@ -211,19 +214,33 @@ def unfinished_blocks(groups: DataFrame, ties: DataFrame) -> DataFrame:
         "doc_id", "group", "own", F.filter(others, lambda j: j != F.col("own")).alias("others"))
 
 
-def likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with a ``doc_id`` of ``ids``, and some others whose ids share their mark.
+def marked_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with ``marked``: true for rows with a ``doc_id`` of ``ids``, and for some others whose ids share their mark.
 
     Each id marks a bit at its hash. As the table of bits has a fixed size, it can be sent to all tasks, and texts without a
-    mark need no shuffle. The more ids there are, the more other texts pass, so an exact join has to follow.
+    mark need no shuffle. The more ids there are, the more other texts are marked, so an exact join has to follow.
     """
     mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)) + 1
     marked = ids.select(mark.alias("mark")).withColumn("slice", F.bitmap_bucket_number("mark")).repartition("slice")
     bits = marked.groupBy("slice").agg(F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"))
     at = F.bitmap_bit_position(mark)
     byte = F.conv(F.hex(F.col("bits").substr((F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    return docs.withColumn("slice", F.bitmap_bucket_number(mark)).join(F.broadcast(bits), "slice").where(
-        F.getbit(byte, (at % 8).cast("int")) == 1).select(docs.columns)
+    return docs.withColumn("slice", F.bitmap_bucket_number(mark)).join(F.broadcast(bits), "slice", "left").select(
+        *docs.columns, F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False)).alias("marked"))
+
+
+def likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``marked_among`` marks."""
+    return marked_among(docs, ids).where("marked").drop("marked")
+
+
+def distinct_sets(sketched: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The sketches of the documents that are the ``first`` with their set. Only what may be a copy is shuffled."""
+    full = sketched.where("set_id is not null")
+    copies = full.select("doc_id", "set_id").join(firsts, "set_id").where("doc_id != first").select("doc_id")
+    marked = marked_among(full, copies)
+    again = marked.where("marked").join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    return marked.where("not marked").unionByName(again).drop("marked")
 
 
 def exact_ties(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
@@ -254,7 +271,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     docs = docs.where("doc_id is not null")
     sketched = cut_lineage(sketches(docs, width, rows), "sketches")
     firsts = cut_lineage(sketched.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first")), "set_firsts")
-    sets = cut_lineage(sketched.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "distinct_sets")
+    sets = cut_lineage(distinct_sets(sketched, firsts), "distinct_sets")
     groups = cut_lineage(connected_components(likely_ties(sets, percent)).select(F.col("node").alias("doc_id"), F.col("root").alias("group")).join(
         sets.select("doc_id", "n_bytes"), "doc_id"), "groups")
     links = connected_components(exact_ties(docs, groups, width, percent))

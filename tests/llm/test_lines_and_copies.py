@@ -160,3 +160,12 @@ def test_marks_let_every_asked_text_pass(spark, monkeypatch):
     found = [r.doc_id for r in near_dedup.likely_among(docs, ids).collect()]
     assert len(found) == len(set(found)) and asked < set(found) and len(found) < 600
     assert near_dedup.likely_among(docs, ids.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("marks", [1 << 26, 1 << 15])
+def test_only_the_first_document_of_each_set_is_sketched_on(spark, monkeypatch, marks):
+    monkeypatch.setattr(near_dedup, "MARKS", marks)
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 7 > 0, F.col("id") % 15_000).cast("string").cast("binary").alias("set_id"))
+    firsts = docs.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
+    found = [r.doc_id for r in near_dedup.distinct_sets(docs, firsts).collect()]
+    assert sorted(found) == sorted(r["first"] for r in firsts.collect())
