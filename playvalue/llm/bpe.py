@@ -165,6 +165,12 @@ class BytePairEncoder:
     def encode_chunk(self, chunk: str) -> bytes:
         return b"".join(map(self.known_pieces.__getitem__, PIECES.findall(chunk)))
 
+    def forget(self) -> None:
+        """Drop what was remembered of the texts so far; the vocabulary stays."""
+        self.known.clear()
+        self.known_pieces.clear()
+        self.fits.cache_clear()
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         if self.special_pattern is None or not self.special_pattern.search(text):
@@ -208,12 +214,15 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFr
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(name)
-        for batch in batches:
-            for part in row_parts(batch):
-                ids = [encoder.encode(t or "") for t in part.column(text).to_pylist()]
-                back = pa.array([encoder.decode(i) for i in ids], pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary()), back],
-                                                 names=[*part.schema.names, "token_ids", "decoded"])
+        try:
+            for batch in batches:
+                for part in row_parts(batch):
+                    ids = [encoder.encode(t or "") for t in part.column(text).to_pylist()]
+                    back = pa.array([encoder.decode(i) for i in ids], pa.binary()).cast(pa.string())
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary()), back],
+                                                     names=[*part.schema.names, "token_ids", "decoded"])
+        finally:  # Python workers outlive their tasks and would hold it through all later ones
+            encoder.forget()
 
     return kept.mapInArrow(encode, schema)
 

@@ -5,10 +5,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from playvalue.llm.bpe import BytePairEncoder, encode_texts
+from playvalue.llm.bpe import BytePairEncoder, _encoder, encode_texts
 from playvalue.llm.token_files import SPANS_SCHEMA, WordEncoder, document_spans, read_token_files, write_token_files
 from playvalue.session import new_folder
 
@@ -46,6 +47,17 @@ def test_encoding_keeps_rows_and_other_columns(spark):
     assert sorted((r.doc_id, r.decoded, len(r.token_ids)) for r in rows) == [(1, "", 0), (2, "", 0), (2, "a b", 8), (2, "a b", 8)]
 
 
+def test_workers_hold_no_words_after_encoding(spark):
+    def held(batches):
+        for _ in batches:
+            encoder = _encoder("byte_bpe_50k.json")
+            yield pa.RecordBatch.from_arrays([pa.array([len(encoder.known) + len(encoder.known_pieces)])], names=["n"])
+
+    docs = spark.range(0, 64, 1, 16).selectExpr("id AS doc_id", "concat('word ', id) AS text")
+    assert len(encode_texts(docs, path("byte_bpe_50k.json")).collect()) == 64
+    assert {r.n for r in spark.range(0, 64, 1, 16).mapInArrow(held, "n long").collect()} == {0}
+
+
 def test_token_files_read_back_in_order(spark, texts):
     library = Tokenizer.from_file(path("word_bpe_49k.json"))
     docs = spark.createDataFrame([(7 * i % 401, t) for i, t in enumerate(texts[:401])] + [(1000, None)], "doc_id long, text string")
